@@ -29,10 +29,16 @@ SCORED_COLUMNS = ["request_id", "received_at", "CustomerId", "risk_score", "is_h
 
 def _sink(output: str, model: scoring.LogisticModel):
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = req.validate_bodies(batch)
-        scored = scoring.score(checked, model)
-        scored.write.mode("overwrite").parquet(os.path.join(output, "deliveries", f"batch={batch_id}"))
-        req.rejects(checked).write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"batch={batch_id}"))
+        # Validated once and kept for both outputs of the batch; a filter on
+        # the validation result would otherwise re-run the JSON parsing.
+        scored = scoring.score(req.validate_bodies(batch), model).persist()
+        try:
+            scored.write.mode("overwrite").parquet(os.path.join(output, "deliveries", f"batch={batch_id}"))
+            req.rejects(scored).write.mode("overwrite").parquet(
+                os.path.join(output, "quarantine", f"batch={batch_id}")
+            )
+        finally:
+            scored.unpersist()
 
     return write
 
