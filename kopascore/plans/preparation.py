@@ -11,6 +11,7 @@ from kopascore.operators import prep
 from kopascore.plans.customers import (
     CUSTOMER_FEATURES_SQL,
     CUSTOMER_LABELS_SQL,
+    CUSTOMER_STATS_SQL,
     TYPED_TRANSACTIONS_SQL,
 )
 from kopascore.plans.modelling import label_lowest_value_cluster, segment
@@ -73,17 +74,85 @@ FROM b
 """
 
 TARGET_RATE_BY_BIN_SQL = f"""
-WITH b AS ({QUANTILE_BINS_SQL}),
-l AS (SELECT x.TransactionId, x.rn, c.is_high_risk FROM
-        (SELECT TransactionId, CustomerId, row_number() OVER () AS rn FROM transactions) x
-        LEFT JOIN ({CUSTOMER_LABELS_SQL}) c USING (CustomerId))
-SELECT amount_bin, any_value(bin_low) AS bin_low, any_value(bin_high) AS bin_high, count(*) AS n_rows,
-       avg(CASE WHEN is_high_risk = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
-FROM (SELECT b.*, row_number() OVER () AS rn FROM b) bb JOIN l USING (rn)
-WHERE amount_bin IS NOT NULL AND is_high_risk IS NOT NULL
+WITH t AS ({TYPED_TRANSACTIONS_SQL}),
+e AS (SELECT list_sort(list_distinct(quantile_cont(Amount, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS edges FROM t),
+b AS (SELECT t.CustomerId, greatest(len(list_filter(edges, lambda x: x < t.Amount)) - 1, 0) AS amount_bin, edges
+      FROM t CROSS JOIN e WHERE t.Amount IS NOT NULL),
+l AS ({CUSTOMER_LABELS_SQL})
+SELECT CAST(amount_bin AS INTEGER) AS amount_bin, any_value(edges[amount_bin + 1]) AS bin_low,
+       any_value(edges[amount_bin + 2]) AS bin_high, count(*) AS n_rows,
+       avg(CASE WHEN l.is_high_risk = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM b JOIN l USING (CustomerId) WHERE l.is_high_risk IS NOT NULL
 GROUP BY amount_bin
 """
 
+_ENRICHED_SQL = f"""
+SELECT t.*, CAST(hour(t.TransactionStartTime) AS INTEGER) AS TransactionHour,
+       CAST(day(t.TransactionStartTime) AS INTEGER) AS TransactionDay,
+       CAST(month(t.TransactionStartTime) AS INTEGER) AS TransactionMonth,
+       CAST(year(t.TransactionStartTime) AS INTEGER) AS TransactionYear,
+       s.Total_Amount, s.Average_Amount, s.Transaction_Count, s.Std_Amount, l.is_high_risk
+FROM ({TYPED_TRANSACTIONS_SQL}) t
+LEFT JOIN ({CUSTOMER_STATS_SQL}) s USING (CustomerId)
+LEFT JOIN ({CUSTOMER_LABELS_SQL}) l USING (CustomerId)
+"""
+
+# Candidate predictors of the ranking: binned numbers and exact-value categories.
+_BINNED = ["Amount", "Value", "PricingStrategy", "Total_Amount", "Average_Amount", "Transaction_Count", "Std_Amount"]
+_EXACT = ["ProductCategory", "ChannelId", "TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear"]
+
+
+def _importance_sql(binned: list[str], exact: list[str]) -> str:
+    edges = ", ".join(
+        f"list_sort(list_distinct(quantile_cont({c}, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS e_{c}" for c in binned
+    )
+    parts = [
+        f"SELECT '{c}' AS Feature, CAST(greatest(len(list_filter(e_{c}, lambda x: x < {c})) - 1, 0) AS VARCHAR) AS bin, "
+        f"is_high_risk AS y FROM e CROSS JOIN edges WHERE {c} IS NOT NULL"
+        for c in binned
+    ] + [f"SELECT '{c}', CAST({c} AS VARCHAR), is_high_risk FROM e WHERE {c} IS NOT NULL" for c in exact]
+    varying = " UNION ALL ".join(
+        f"SELECT '{c}' AS Feature, count(DISTINCT {c}) AS n FROM e" for c in binned + exact
+    )
+    return f"""
+WITH e AS ({_ENRICHED_SQL}),
+edges AS (SELECT {edges} FROM e),
+long AS ({" UNION ALL ".join(parts)}),
+rates AS (SELECT Feature, bin, avg(CASE WHEN y = 1 THEN 1.0 ELSE 0.0 END) AS rate FROM long
+          WHERE y IS NOT NULL GROUP BY Feature, bin),
+v AS ({varying})
+SELECT v.Feature, (SELECT stddev_samp(rate) FROM rates r WHERE r.Feature = v.Feature) AS Importance_Score
+FROM v WHERE v.n >= 2
+ORDER BY Importance_Score DESC NULLS LAST, Feature
+"""
+
+
+FEATURE_IMPORTANCE_SQL = _importance_sql(_BINNED, _EXACT)
+
+PREPROCESS_SQL = f"""
+WITH e AS ({_ENRICHED_SQL}),
+m AS (SELECT median(Amount) AS Amount, median(Value) AS Value, median(Total_Amount) AS Total_Amount,
+             median(Average_Amount) AS Average_Amount, median(Transaction_Count) AS Transaction_Count,
+             median(Std_Amount) AS Std_Amount FROM e),
+f AS (SELECT e.TransactionId,
+             coalesce(e.Amount, m.Amount) AS a1, coalesce(e.Value, m.Value) AS a2,
+             coalesce(e.Total_Amount, m.Total_Amount) AS a3, coalesce(e.Average_Amount, m.Average_Amount) AS a4,
+             coalesce(CAST(e.Transaction_Count AS DOUBLE), m.Transaction_Count) AS a5,
+             coalesce(e.Std_Amount, m.Std_Amount) AS a6,
+             coalesce(e.ProductCategory, 'missing') AS pc, coalesce(e.ChannelId, 'missing') AS ch
+      FROM e CROSS JOIN m),
+s AS (SELECT avg(a1) AS m1, coalesce(nullif(stddev_pop(a1), 0), 1) AS s1, avg(a2) AS m2,
+             coalesce(nullif(stddev_pop(a2), 0), 1) AS s2, avg(a3) AS m3, coalesce(nullif(stddev_pop(a3), 0), 1) AS s3,
+             avg(a4) AS m4, coalesce(nullif(stddev_pop(a4), 0), 1) AS s4, avg(a5) AS m5,
+             coalesce(nullif(stddev_pop(a5), 0), 1) AS s5, avg(a6) AS m6, coalesce(nullif(stddev_pop(a6), 0), 1) AS s6,
+             list(DISTINCT pc ORDER BY pc) AS pcs, list(DISTINCT ch ORDER BY ch) AS chs FROM f)
+SELECT TransactionId,
+       list_concat([(a1 - m1) / s1, (a2 - m2) / s2, (a3 - m3) / s3, (a4 - m4) / s4, (a5 - m5) / s5, (a6 - m6) / s6],
+                   list_transform(pcs, lambda x: CASE WHEN x = pc THEN 1.0 ELSE 0.0 END),
+                   list_transform(chs, lambda x: CASE WHEN x = ch THEN 1.0 ELSE 0.0 END)) AS features
+FROM f CROSS JOIN s
+"""
+
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir, TRANSACTIONS)

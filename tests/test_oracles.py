@@ -51,6 +51,9 @@ CASES = [
     (preparation.standardize, preparation.STANDARDIZE_SQL),
     (preparation.one_hot, preparation.ONE_HOT_SQL),
     (preparation.quantile_bins, preparation.QUANTILE_BINS_SQL),
+    (preparation.target_rate_by_bin, preparation.TARGET_RATE_BY_BIN_SQL),
+    (preparation.feature_importance, preparation.FEATURE_IMPORTANCE_SQL),
+    (preparation.preprocess, preparation.PREPROCESS_SQL),
     (ingest.ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
     (stream_features.stream_customer_features, customers.CUSTOMER_FEATURES_SQL),
     (upsert.upsert_customer_features, customers.CUSTOMER_FEATURES_SQL),
