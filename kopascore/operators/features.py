@@ -1,10 +1,10 @@
 """Customer-level features from transaction rows.
 
 All per-customer measures come from one shared aggregate, so a job that needs
-statistics, recency and activity span scans and shuffles the transactions
-once.  The aggregate keeps the NULL-customer group: those rows form no
-customer, but their event times still move the snapshot, which is then taken
-from the small aggregate instead of a second scan of the raw rows.
+statistics, recency and activity span shuffles the transactions once.  Rows
+without a customer form no group and are dropped before the shuffle, but
+their event times still move the snapshot: that is a global ``max`` over the
+time column alone, computed map-side (one value per task, no row shuffle).
 
 Aggregates are combinable (count, exact decimal sum, sample deviation, min,
 max), so a customer owning a large share of the rows is reduced map-side and
@@ -26,7 +26,7 @@ STATS = ["Total_Amount", "Average_Amount", "Transaction_Count", "Std_Amount"]
 
 
 def customer_aggregate(tx: DataFrame, key: str = KEY, amount: str = "Amount") -> DataFrame:
-    """One row per key value, NULL included, with the raw per-customer measures.
+    """One row per key value of ``tx`` with the raw per-customer measures.
 
     Columns: key, ``_n_amount``, ``_sum_amount`` (exact decimal), ``_sd_amount``,
     ``_n_ids`` (non-null TransactionId, when present), ``_first``, ``_last``
@@ -63,13 +63,13 @@ def customer_stats(tx: DataFrame, key: str = KEY, amount: str = "Amount") -> Dat
     Total is 0 and mean NULL for a customer without a present amount; the
     deviation is 0 below two amounts.  NULL keys form no customer.
     """
-    agg = customer_aggregate(tx.select(key, amount), key, amount)
-    return agg.where(F.col(key).isNotNull()).select(*_stats_columns(key))
+    agg = customer_aggregate(tx.select(key, amount).where(F.col(key).isNotNull()), key, amount)
+    return agg.select(*_stats_columns(key))
 
 
-def snapshot_of(agg: DataFrame) -> DataFrame:
-    """One row: the latest event time over all rows (``_snapshot``)."""
-    return agg.agg(F.max("_last").alias("_snapshot"))
+def snapshot_of(tx: DataFrame) -> DataFrame:
+    """One row: the latest event time over all rows, customer or not (``_snapshot``)."""
+    return tx.agg(F.max(TIME).alias("_snapshot"))
 
 
 def customer_features(tx: DataFrame, key: str = KEY) -> DataFrame:
@@ -78,8 +78,8 @@ def customer_features(tx: DataFrame, key: str = KEY) -> DataFrame:
     ``RecencyDays`` counts whole days from the customer's last event to one
     day after the latest event of the whole feed, so it is at least 1.
     """
-    agg = customer_aggregate(tx.select(key, "Amount", TIME), key)
-    snap = snapshot_of(agg)
+    agg = customer_aggregate(tx.select(key, "Amount", TIME).where(F.col(key).isNotNull()), key)
+    snap = snapshot_of(tx)
     stats = _stats_columns(key)
     recency = elapsed_days(F.col("_last"), plus_one_day(F.col("_snapshot")))
     return (
@@ -98,8 +98,8 @@ def customer_features(tx: DataFrame, key: str = KEY) -> DataFrame:
 
 def rfm(tx: DataFrame, key: str = KEY) -> DataFrame:
     """Per customer: Recency (days before the latest event), Frequency, Monetary."""
-    agg = customer_aggregate(tx.select(key, "TransactionId", "Amount", TIME), key)
-    snap = snapshot_of(agg)
+    agg = customer_aggregate(tx.select(key, "TransactionId", "Amount", TIME).where(F.col(key).isNotNull()), key)
+    snap = snapshot_of(tx)
     return (
         agg.where(F.col(key).isNotNull())
         .crossJoin(F.broadcast(snap))
