@@ -213,13 +213,19 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
     )
 
 
+# Beyond this many bandwidths a Gaussian kernel term underflows to exactly 0.0
+# in double precision (exp(-x) is 0 for x > 745.2, i.e. |u| > 38.6).
+KERNEL_REACH = 40.0
+
+
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density at evenly spaced points over each column's range.
 
     Bandwidth is the sample deviation times n^(-1/5).  ``curve`` rescales the
     density to the counts of a ``bins``-bin histogram.  Values are first
-    reduced to distinct values with counts, then each meets the broadcast grid
-    of points of its column.
+    reduced to distinct values with counts; each then meets only the grid
+    points within ``KERNEL_REACH`` bandwidths, the only ones its kernel
+    reaches in double precision, so the sums are the same as over all points.
     """
     spark = df.sparkSession
     long = long_values(df, columns)
@@ -230,22 +236,31 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, bin
         F.max("v").alias("hi"),
         F.stddev_samp("v").alias("sd"),
     ).withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    grid = F.broadcast(
-        stats.crossJoin(spark.range(points).select(F.col("id").cast("int").alias("point"))).withColumn(
-            "x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
-        )
+    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    spread = F.col("hi") > F.col("lo")
+    first = F.when(spread, F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("lo")) / step))).otherwise(0)
+    last = F.when(spread, F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("lo")) / step))).otherwise(
+        points - 1
+    )
+    near = (
+        weights.join(F.broadcast(stats), "column_name")
+        .where(F.col("h") > 0)
+        .withColumn("_first", first.cast("int"))
+        .withColumn("_last", last.cast("int"))
+        .where(F.col("_first") <= F.col("_last"))
+        .select("column_name", "v", "_k", "h", "lo", "hi", F.explode(F.sequence("_first", "_last")).alias("point"))
+        .withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
     )
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     u = (F.col("x") - F.col("v")) / F.col("h")
     kern = F.col("_k") * F.exp(-(u * u) / 2.0) * F.lit(norm) / F.col("h")
-    dens = weights.join(grid, "column_name").groupBy("column_name", "point").agg(
-        F.first("x").alias("x"),
-        F.first("n").alias("n"),
-        F.first("lo").alias("lo"),
-        F.first("hi").alias("hi"),
-        F.sum(kern).alias("_s"),
+    sums = near.groupBy("column_name", "point").agg(F.sum(kern).alias("_s"))
+    grid = stats.crossJoin(spark.range(points).select(F.col("id").cast("int").alias("point"))).withColumn(
+        "x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
     )
-    density = F.col("_s") / F.col("n")
+    dens = grid.join(sums, ["column_name", "point"], "left")
+    density = F.when(F.col("h") > 0, F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("n"))
     return dens.select(
         "column_name",
         "point",

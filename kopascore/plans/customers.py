@@ -234,13 +234,14 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fractional_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional ranks of customers by exact total amount and by recency."""
-    ranked = lab.fractional_ranks(customer_features(spark, data_dir))
+    ranked = lab.fractional_ranks(cut_lineage(customer_features(spark, data_dir), "features"))
     return ranked.select("CustomerId", "Total_Amount", "amount_rank", "RecencyDays", "recency_rank")
 
 
 def rank_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proxy risk score per customer from recency and spend ranks."""
-    return lab.rank_risk_score(customer_features(spark, data_dir)).select("CustomerId", "proxy_score")
+    features = cut_lineage(customer_features(spark, data_dir), "features")
+    return lab.rank_risk_score(features).select("CustomerId", "proxy_score")
 
 
 def riskiest_tenth(spark: SparkSession, data_dir: str) -> DataFrame:

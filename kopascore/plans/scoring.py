@@ -266,11 +266,21 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.validate_requests(read_table(spark, data_dir, SCORE_REQUESTS)).select(*VALIDATE_REQUESTS_COLUMNS)
 
 
+def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated earliest deliveries, written once under the checkpoint folder.
+
+    Filtering the validation result directly would let the optimizer push the
+    filter into the parsing and evaluate it again per field; the written
+    table is parsed once and read by each consumer.
+    """
+    return cut_lineage(req.validate_requests(read_table(spark, data_dir, SCORE_REQUESTS)), "validated-requests")
+
+
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table: rejected requests with raw body and errors."""
-    return req.rejects(req.validate_requests(read_table(spark, data_dir, SCORE_REQUESTS)))
+    return req.rejects(validated_requests(spark, data_dir))
 
 
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per failing field."""
-    return req.error_counts(validate_requests(spark, data_dir))
+    return req.error_counts(validated_requests(spark, data_dir))
