@@ -16,6 +16,7 @@ from kopascore.plans.customers import (
 )
 from kopascore.plans.modelling import label_lowest_value_cluster, segment
 from kopascore.session import cut_lineage, fresh_dir
+from kopascore.sources.files import write_csv_table
 from kopascore.sources.tables import RISK_LABELS, TRANSACTIONS, TYPED_COLUMNS, read_table, read_transactions
 
 MONEY_COLUMNS = ["Amount", "Value"]
@@ -256,14 +257,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
         *feat.STATS,
         "is_high_risk",
     )
-    (
-        labelled.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(f"{out}/labelled")
-    )
+    write_csv_table(labelled, f"{out}/labelled")
     prep.feature_importance(labelled).write.mode("overwrite").parquet(f"{out}/feature_ranking")
     prepared_matrix(labelled).write.mode("overwrite").parquet(f"{out}/preprocessed")
     labelled.where(F.col("is_high_risk").isNotNull()).groupBy("is_high_risk").agg(
