@@ -261,9 +261,15 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's earliest delivery, parsed and checked, with reasons for rejects."""
-    return req.validate_requests(read_table(spark, data_dir, SCORE_REQUESTS)).select(*VALIDATE_REQUESTS_COLUMNS)
+def validate_requests(spark: SparkSession, data_dir: str, rejects_output: str | None = None) -> DataFrame:
+    """Each request's earliest delivery, parsed and checked, with reasons for rejects.
+
+    The rejected requests, with raw body and errors, are written to
+    ``rejects_output`` (a fresh folder by default).
+    """
+    validated = validated_requests(spark, data_dir)
+    req.rejects(validated).write.mode("overwrite").parquet(rejects_output or fresh_dir(spark, "request-rejects"))
+    return validated.select(*VALIDATE_REQUESTS_COLUMNS)
 
 
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
