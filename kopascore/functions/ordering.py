@@ -66,7 +66,9 @@ def value_ladder(
     bucket totals reach the driver, at most ``N_BUCKETS`` rows per group.
 
     The distinct-value table is checkpointed once, so the upstream plan runs
-    once even though edges, totals and running sums all read it.
+    once even though edges, totals and running sums all read it.  A group
+    with at most ``ROWS_PER_BUCKET`` distinct values is a single bucket: its
+    running sum is one window partition, bounded by that constant.
     """
     spark = df.sparkSession
     groups = list(groups)

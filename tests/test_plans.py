@@ -24,3 +24,17 @@ def test_no_python_udf(spark, small_dir, job):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(customers.customer_features(spark, small_dir))
     assert "ReadSchema: struct<CustomerId:string,Amount:double,TransactionStartTime:string>" in plan
+
+
+RANKED = [customers.riskiest_tenth, customers.fractional_rank]
+
+
+@pytest.mark.parametrize("job", RANKED, ids=[j.__name__ for j in RANKED])
+def test_windows_are_partitioned(spark, small_dir, job):
+    import re
+
+    df = job(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert all(not re.search(r"\], \[\], \[", line) for line in windows), windows
