@@ -18,21 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable state, from the session's settings."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder on shared storage "
             "that every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="kopascore-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # A local session without the setting: one private folder per application.
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="kopascore-")
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
