@@ -38,7 +38,7 @@ def test_customer_stats_two_rows(spark):
     assert len(attached) == 2 and all(r.Total_Amount == 300.0 for r in attached)
 
 
-def test_customer_features_reference_case(spark):
+def test_customer_features_three_rows(spark):
     rows = [
         ("U1", 100.0, "2025-12-30T10:00:00Z"),
         ("U1", 200.0, "2025-12-31T12:00:00Z"),
