@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window, functions as F
 
 from kopascore.operators import scoring
@@ -42,7 +44,9 @@ def _arrive(staged_dir: str, landing: str, name: str, index: int) -> None:
     os.rename(os.path.join(staged_dir, files[0]), os.path.join(landing, f"{name}-{index:04d}.parquet"))
 
 
-def test_feature_stream_restarts_as_files_arrive(spark, odd_dir):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_feature_stream_restarts_as_files_arrive(spark, odd_dir, monkeypatch, compact_every):
+    monkeypatch.setattr(stream_features, "COMPACT_EVERY", compact_every)
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="features-")
     staged = _split_into_files(spark, odd_dir, "transactions", 4, landing)
@@ -51,6 +55,7 @@ def test_feature_stream_restarts_as_files_arrive(spark, odd_dir):
         stream_features.start_feature_stream(spark, landing, out, max_files=1).awaitTermination()
     got = stream_features.current_features(spark, out).collect()
     assert_same_rows(got, duck_rows(customers.CUSTOMER_FEATURES_SQL, odd_dir))
+    assert os.path.isdir(os.path.join(out, "compacted")) == (compact_every == 1)
 
 
 def test_upsert_merges_batches_and_ignores_replays(spark, odd_dir):
