@@ -236,8 +236,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictors ranked by how much the recorded high-risk rate varies across their bins."""
     enriched = lab.attach_labels(enrich(_typed(spark, data_dir)), read_table(spark, data_dir, RISK_LABELS))
     # Only candidate predictors and the label are kept for the ranking's passes.
-    candidates = [c for c in enriched.columns if c not in prep.NOT_PREDICTORS]
-    return prep.feature_importance(cut_lineage(enriched.select(*candidates), "ranking-input"))
+    candidates = prep.select_predictors(enriched, prep.NOT_PREDICTORS)
+    return prep.feature_importance(cut_lineage(candidates, "ranking-input"))
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
