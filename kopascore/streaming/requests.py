@@ -9,13 +9,16 @@ to a quarantine folder with their raw body and errors.
 Requests may be redelivered, out of order and late.  The scored table is
 the earliest delivery of every request id (smallest ``received_at``, then
 smallest body, NULL last) when it was accepted, read from the log, so it is
-the same whatever the arrival order, batch sizes or restarts.
+the same whatever the arrival order, batch sizes or restarts.  Every
+``COMPACT_EVERY`` batches the earliest delivery per id is written as a
+compacted snapshot, and reads start from the newest one.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopascore.operators import scoring
@@ -25,13 +28,14 @@ from kopascore.sources.tables import MODEL_TERMS, MODEL_VERSIONS, SCORE_REQUESTS
 from kopascore.streaming.files import read_table_stream
 
 SCORED_COLUMNS = ["request_id", "received_at", "CustomerId", "risk_score", "is_high_risk", "risk_band"]
+COMPACT_EVERY = 50
 
 
 def _sink(output: str, model: scoring.LogisticModel):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Validated once and kept for both outputs of the batch; a filter on
         # the validation result would otherwise re-run the JSON parsing.
-        scored = scoring.score(req.validate_bodies(batch), model).persist()
+        scored = scoring.score(req.validate_bodies(batch), model).withColumn("_batch", F.lit(batch_id)).persist()
         try:
             scored.write.mode("overwrite").parquet(os.path.join(output, "deliveries", f"batch={batch_id}"))
             req.rejects(scored).write.mode("overwrite").parquet(
@@ -39,6 +43,8 @@ def _sink(output: str, model: scoring.LogisticModel):
             )
         finally:
             scored.unpersist()
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, output)
 
     return write
 
@@ -54,13 +60,35 @@ def start_request_stream(spark: SparkSession, source_dir: str, output: str, mode
     )
 
 
+def earliest_deliveries(spark: SparkSession, output: str) -> DataFrame:
+    """Earliest delivery per request id: newest compacted snapshot plus later batches."""
+    log = spark.read.parquet(os.path.join(output, "deliveries")).drop("batch")
+    try:
+        snaps = spark.read.parquet(os.path.join(output, "compacted"))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        snaps = None
+    if snaps is not None:
+        upto = snaps.agg(F.max("upto")).first()[0]
+        base = snaps.where(F.col("upto") == F.lit(upto)).drop("upto")
+        log = log.where(F.col("_batch") > F.lit(upto)).unionByName(base)
+    rest = [c for c in log.columns if c not in ("request_id", "received_at", "body")]
+    first = F.min(F.struct("received_at", F.col("body").isNull().alias("_null_body"), "body", *rest))
+    return log.groupBy("request_id").agg(first.alias("d")).select("request_id", "d.*").drop("_null_body")
+
+
+def compact(spark: SparkSession, output: str) -> None:
+    """Write the earliest delivery per request id as a new snapshot folder (nothing is deleted)."""
+    rows = earliest_deliveries(spark, output)
+    upto = rows.agg(F.max("_batch")).first()[0]
+    if upto is not None:
+        rows.write.mode("overwrite").parquet(os.path.join(output, "compacted", f"upto={upto}"))
+
+
 def scored_requests(spark: SparkSession, output: str) -> DataFrame:
     """Earliest delivery per request id, when accepted, with its score."""
-    log = spark.read.parquet(os.path.join(output, "deliveries"))
-    keep = ["received_at", "body", "accepted", *SCORED_COLUMNS[2:]]
-    first = F.min(F.struct("received_at", F.col("body").isNull().alias("_null_body"), *[c for c in keep if c != "received_at"]))
-    earliest = log.groupBy("request_id").agg(first.alias("d")).select("request_id", "d.*")
-    return earliest.where(F.col("accepted")).select(*SCORED_COLUMNS)
+    return earliest_deliveries(spark, output).where(F.col("accepted")).select(*SCORED_COLUMNS)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -86,7 +86,9 @@ def test_ingest_stream_equals_batch_after_restart(spark, odd_dir):
     assert_same_rows(got, duck_rows(INGEST_TRANSACTIONS_SQL, odd_dir))
 
 
-def test_request_stream_equals_batch_whatever_the_order(spark, odd_dir):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_request_stream_equals_batch_whatever_the_order(spark, odd_dir, monkeypatch, compact_every):
+    monkeypatch.setattr(stream_requests, "COMPACT_EVERY", compact_every)
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="requests-")
     model = production_model(spark, odd_dir)
