@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopascore.functions.ordering import attach_by_key
@@ -258,10 +260,19 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
         *feat.STATS,
         "is_high_risk",
     )
-    write_csv_table(labelled, f"{out}/labelled")
-    prep.feature_importance(labelled).write.mode("overwrite").parquet(f"{out}/feature_ranking")
-    prepared_matrix(labelled).write.mode("overwrite").parquet(f"{out}/preprocessed")
-    labelled.where(F.col("is_high_risk").isNotNull()).groupBy("is_high_risk").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("CustomerId").alias("n_customers")
-    ).write.mode("overwrite").parquet(f"{out}/label_distribution")
+    # The four outputs are independent jobs; submitting them from separate
+    # driver threads lets Spark schedule their tasks side by side.
+    outputs = [
+        lambda: write_csv_table(labelled, f"{out}/labelled"),
+        lambda: prep.feature_importance(labelled).write.mode("overwrite").parquet(f"{out}/feature_ranking"),
+        lambda: prepared_matrix(labelled).write.mode("overwrite").parquet(f"{out}/preprocessed"),
+        lambda: labelled.where(F.col("is_high_risk").isNotNull())
+        .groupBy("is_high_risk")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("CustomerId").alias("n_customers"))
+        .write.mode("overwrite")
+        .parquet(f"{out}/label_distribution"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(job) for job in outputs]:
+            done.result()
     return labelled
