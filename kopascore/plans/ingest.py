@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -60,6 +61,14 @@ def ingest_transactions(spark: SparkSession, data_dir: str, output: str | None =
         tag_and_type(read_table(spark, data_dir, LEGACY_TRANSACTIONS), LEGACY_TRANSACTIONS)
     )
     table_path = os.path.join(out, "transactions")
-    tagged.drop("_time_text").write.mode("overwrite").parquet(table_path)
-    time_rejects(tagged).write.mode("overwrite").parquet(os.path.join(out, "time_rejects"))
+    # Two independent writes, submitted side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(lambda: tagged.drop("_time_text").write.mode("overwrite").parquet(table_path)),
+            pool.submit(
+                lambda: time_rejects(tagged).write.mode("overwrite").parquet(os.path.join(out, "time_rejects"))
+            ),
+        ]
+        for job in jobs:
+            job.result()
     return spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
