@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kopascore.llm.texts import Scratch, read_corpus, text_or_empty
 
@@ -70,7 +71,7 @@ def statistics(text: str) -> tuple[float, ...]:
     )
 
 
-@pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
+@pandas_udf(StructType([StructField(name, DoubleType()) for name in STATISTICS]))
 def text_statistics(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(np.array([statistics(t) for t in texts], float).reshape(-1, len(STATISTICS)), columns=STATISTICS)
 

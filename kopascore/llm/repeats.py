@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from kopascore.llm.texts import Scratch, read_corpus, row_key, text_or_empty
@@ -206,8 +207,11 @@ def mark_repeats(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """
     order = ["lead", "rest", "key", "first"]
     kinds = _schema({f.name: f.dataType.simpleString() for f in rows.schema})
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The sort reads its rows twice, the first time to sample the splitters.
+    unsorted = scratch.write(rows)
+    ranged = unsorted.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = scratch.write(ranged.mapInArrow(_compare_neighbours, f"{kinds}, whole boolean, part boolean, task long"))
+    scratch.remove(unsorted)
     pair = F.struct("lead", "rest")
     ends = ranged.groupBy("task").agg(F.min(pair).alias("low"), F.max(pair).alias("high")).orderBy("task").collect()
     sides = [
@@ -225,14 +229,14 @@ def mark_repeats(rows: DataFrame, scratch: Scratch) -> DataFrame:
     ).where("whole or part")
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def packed(texts: pd.Series) -> pd.Series:
     """Texts as compressed UTF-8, which halves what a join has to move."""
     pack = ZstdCompressor(level=1)
     return texts.map(lambda t: pack.compress(t.encode()))
 
 
-@pandas_udf("array<struct<start:int,stop:int>>")
+@pandas_udf(ArrayType(StructType([StructField("start", IntegerType()), StructField("stop", IntegerType())])))
 def merged(spans: pd.Series) -> pd.Series:
     """Overlapping and touching spans as one."""
 
