@@ -37,5 +37,16 @@ def exact_money(c: str | Column) -> Column:
     return nan_to_null(c).try_cast(MONEY)
 
 
-def money_to_double(c: Column) -> Column:
-    return c.cast("double")
+def inexact_money(c: str | Column) -> Column:
+    """What the exact decimal of an amount leaves out: zero for ordinary money.
+
+    Very large and infinite amounts have no such decimal, and digits beyond its
+    scale are rounded away; both stay in a sum by way of this part.
+    """
+    amount = nan_to_null(c)
+    return amount - F.coalesce(exact_money(c).cast("double"), F.lit(0.0))
+
+
+def money_sum(c: str | Column) -> Column:
+    """Sum of the present amounts as a double, NULL without any; exact for ordinary money."""
+    return F.coalesce(F.sum(exact_money(c)).cast("double"), F.lit(0.0)) + F.sum(inexact_money(c))

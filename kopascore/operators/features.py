@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from kopascore.functions.cleaning import MONEY, exact_money, nan_to_null
+from kopascore.functions.cleaning import money_sum, nan_to_null
 from kopascore.functions.ordering import attach_by_key
 from kopascore.functions.timeparse import elapsed_days, plus_one_day
+from kopascore.session import cut_lineage
 
 KEY = "CustomerId"
 TIME = "TransactionStartTime"
@@ -28,14 +29,14 @@ STATS = ["Total_Amount", "Average_Amount", "Transaction_Count", "Std_Amount"]
 def customer_aggregate(tx: DataFrame, key: str = KEY, amount: str = "Amount") -> DataFrame:
     """One row per key value of ``tx`` with the raw per-customer measures.
 
-    Columns: key, ``_n_amount``, ``_sum_amount`` (exact decimal), ``_sd_amount``,
+    Columns: key, ``_n_amount``, ``_sum_amount``, ``_sd_amount``,
     ``_n_ids`` (non-null TransactionId, when present), ``_first``, ``_last``
     (event time, when present).
     """
     amt = nan_to_null(amount)
     aggs = [
         F.count(amt).alias("_n_amount"),
-        F.sum(exact_money(amount)).alias("_sum_amount"),
+        money_sum(amount).alias("_sum_amount"),
         F.stddev_samp(amt).alias("_sd_amount"),
     ]
     if "TransactionId" in tx.columns:
@@ -47,11 +48,11 @@ def customer_aggregate(tx: DataFrame, key: str = KEY, amount: str = "Amount") ->
 
 def _stats_columns(key: str) -> list:
     n = F.col("_n_amount")
-    total = F.coalesce(F.col("_sum_amount"), F.lit(0).cast(MONEY)).cast("double")
+    total = F.coalesce(F.col("_sum_amount"), F.lit(0.0))
     return [
         F.col(key),
         total.alias("Total_Amount"),
-        F.when(n > 0, F.col("_sum_amount").cast("double") / n).alias("Average_Amount"),
+        F.when(n > 0, F.col("_sum_amount") / n).alias("Average_Amount"),
         n.alias("Transaction_Count"),
         F.when(n >= 2, F.col("_sd_amount")).otherwise(F.lit(0.0)).alias("Std_Amount"),
     ]
@@ -107,7 +108,7 @@ def rfm(tx: DataFrame, key: str = KEY) -> DataFrame:
             F.col(key),
             elapsed_days(F.col("_last"), F.col("_snapshot")).alias("Recency"),
             F.col("_n_ids").alias("Frequency"),
-            F.coalesce(F.col("_sum_amount"), F.lit(0).cast(MONEY)).cast("double").alias("Monetary"),
+            F.coalesce(F.col("_sum_amount"), F.lit(0.0)).alias("Monetary"),
         )
     )
 
@@ -142,6 +143,7 @@ def attach_customer_stats(tx: DataFrame, key: str = KEY, amount: str = "Amount")
     """Every transaction with its customer's statistics; row count unchanged.
 
     A join against the aggregate rather than a window, so the busiest customer
-    is reduced map-side; adaptive execution splits its skewed join partition.
+    is reduced map-side.  The statistics are written first: adaptive execution
+    splits a skewed join only if both sides come straight from a shuffle.
     """
-    return attach_by_key(tx, customer_stats(tx, key, amount), [key])
+    return attach_by_key(tx, cut_lineage(customer_stats(tx, key, amount), "customer-stats"), [key])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from kopascore.functions.ordering import attach_by_key, exact_quantiles, fractional_rank_table
+from kopascore.session import cut_lineage
 
 KEY = "CustomerId"
 LABEL = "is_high_risk"
@@ -36,7 +37,8 @@ def customer_labels(labels: DataFrame, key: str = KEY) -> DataFrame:
 
 def attach_labels(tx: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
     """Every transaction with its customer's label; row count unchanged."""
-    return attach_by_key(tx, customer_labels(labels, key).select(key, LABEL), [key])
+    # Written first, so that adaptive execution can split the busiest customer's part of the join.
+    return attach_by_key(tx, cut_lineage(customer_labels(labels, key).select(key, LABEL), "labels"), [key])
 
 
 def training_table(features: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
@@ -48,10 +50,10 @@ def training_table(features: DataFrame, labels: DataFrame, key: str = KEY) -> Da
 def fractional_ranks(features: DataFrame, key: str = KEY) -> DataFrame:
     """Add ``amount_rank`` (of exact totals) and ``recency_rank`` to customer features.
 
-    Totals rank as exact decimal sums so equal totals tie.  Both columns are
+    Totals are sums of exact amounts, so equal totals tie.  Both columns are
     ranked in one pass over their distinct values.
     """
-    exact = "decimal(38,6)"
+    exact = "double"
     long = features.select(
         F.col("Total_Amount").cast(exact).alias("amount_rank"),
         F.col("RecencyDays").cast(exact).alias("recency_rank"),
@@ -88,7 +90,8 @@ def label_top_quantile(
         cutoff = exact_quantiles(scored.select(score), score, [quantile]).select(
             F.col("quantile").alias("cutoff")
         )
-    value = cutoff.first()["cutoff"] if cutoff is not None else None
+    found = cutoff.first()  # no row if no score is present
+    value = found["cutoff"] if found else None
     cut = F.lit(value).cast("double")
     flag = F.when(F.col(score) >= cut, 1).otherwise(0)
     return scored.withColumns({"cutoff": cut, LABEL: flag.cast("int")})

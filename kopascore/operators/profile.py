@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from kopascore.functions.cleaning import MONEY, is_present
+from kopascore.functions.cleaning import is_present, money_sum
 from kopascore.functions.ordering import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -74,7 +74,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         *[
             F.struct(
                 F.count(F.when(present(df, c), 1)).alias("count"),
-                F.sum(F.when(present(df, c), F.col(c)).try_cast(MONEY)).alias("sum"),
+                money_sum(F.when(present(df, c), F.col(c)).cast("double")).alias("sum"),
                 F.stddev_samp(F.when(present(df, c), F.col(c).cast("double"))).alias("std"),
                 F.min(F.when(present(df, c), F.col(c).cast("double"))).alias("min"),
                 F.max(F.when(present(df, c), F.col(c).cast("double"))).alias("max"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from kopascore.functions.cleaning import money_sum
 from kopascore.operators import features as feat
 from kopascore.session import cut_lineage
 from kopascore.operators import labels as lab
@@ -14,7 +15,7 @@ from kopascore.sources.tables import (
     read_table,
     read_transactions,
 )
-from kopascore.sources.tables import resolve_event_time as resolve_time_column
+from kopascore.sources.tables import resolve_event_time as resolve_time_column, table_path
 
 # Typed transactions in SQL: NaN amounts as NULL, event time read as written.
 TYPED_TRANSACTIONS_SQL = """
@@ -186,8 +187,9 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy feed's ``TransactionTime`` text as a uniform event-time column."""
-    legacy = read_table(spark, data_dir, LEGACY_TRANSACTIONS).select("TransactionId", "TransactionTime")
-    return resolve_time_column(legacy)
+    # The file's own columns: the declared schema would fill in a missing time column.
+    legacy = spark.read.parquet(table_path(data_dir, LEGACY_TRANSACTIONS))
+    return resolve_time_column(legacy).select("TransactionId", "TransactionStartTime")
 
 
 def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,10 +277,13 @@ def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and customers per recorded label value, most rows first."""
-    labelled = attach_labels(spark, data_dir).where(F.col("is_high_risk").isNotNull())
+    # Counted per customer first, so the busiest one is a single row of the join.
+    per_customer = read_table(spark, data_dir, TRANSACTIONS).groupBy("CustomerId").agg(F.count(F.lit(1)).alias("n"))
+    labels = lab.customer_labels(read_table(spark, data_dir, RISK_LABELS)).where(F.col("is_high_risk").isNotNull())
     return (
-        labelled.groupBy("is_high_risk")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("CustomerId").alias("n_customers"))
+        per_customer.join(labels, "CustomerId")
+        .groupBy("is_high_risk")
+        .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_customers"))
         .orderBy(F.desc("n_rows"), "is_high_risk")
     )
 
@@ -289,13 +294,12 @@ def category_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = lab.customer_labels(read_table(spark, data_dir, RISK_LABELS)).where(
         F.col("is_high_risk").isNotNull()
     )
-    rows = tx.join(labels.select("CustomerId", "is_high_risk"), "CustomerId")
-    long = rows.unpivot(
-        "is_high_risk", ["ProductCategory", "ChannelId"], "column_name", "value"
-    ).where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg(F.col("is_high_risk").cast("double")).alias("positive_rate"),
+    long = tx.unpivot("CustomerId", ["ProductCategory", "ChannelId"], "column_name", "value")
+    # Counted per customer and value first, so the busiest customer is a few rows of the join.
+    counted = long.where(F.col("value").isNotNull()).groupBy("CustomerId", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.join(labels, "CustomerId").groupBy("column_name", "value").agg(
+        F.sum("n").alias("n_rows"),
+        (F.sum(F.col("n") * F.col("is_high_risk")) / F.sum("n")).alias("positive_rate"),
     )
 
 
@@ -308,8 +312,6 @@ def transactions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("CustomerId").alias("n_customers"),
-            F.coalesce(F.sum(F.col("Amount").cast("decimal(38,6)")), F.lit(0).cast("decimal(38,6)"))
-            .cast("double")
-            .alias("total_amount"),
+            F.coalesce(money_sum("Amount"), F.lit(0.0)).alias("total_amount"),
         )
     )

@@ -219,13 +219,15 @@ def target_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded high-risk rate of transactions per Amount quantile bin."""
     tx = _typed(spark, data_dir).select("TransactionId", "CustomerId", "Amount")
     binned = prep.quantile_bins(tx, "Amount")
-    labelled = lab.attach_labels(binned, read_table(spark, data_dir, RISK_LABELS))
-    rows = labelled.where(F.col("amount_bin").isNotNull() & F.col("is_high_risk").isNotNull())
-    return rows.groupBy("amount_bin").agg(
+    # Counted per customer and bin first, so the busiest customer is a few rows of the join.
+    binned = binned.where(F.col("amount_bin").isNotNull()).groupBy("CustomerId", "amount_bin")
+    counted = binned.agg(F.first("bin_low").alias("bin_low"), F.first("bin_high").alias("bin_high"), F.count(F.lit(1)).alias("n"))
+    labels = lab.customer_labels(read_table(spark, data_dir, RISK_LABELS)).where(F.col("is_high_risk").isNotNull())
+    return counted.join(labels, "CustomerId").groupBy("amount_bin").agg(
         F.first("bin_low").alias("bin_low"),
         F.first("bin_high").alias("bin_high"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg(F.when(F.col("is_high_risk") == 1, 1.0).otherwise(0.0)).alias("positive_rate"),
+        F.sum("n").alias("n_rows"),
+        (F.sum(F.when(F.col("is_high_risk") == 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("positive_rate"),
     )
 
 

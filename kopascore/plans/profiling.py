@@ -235,11 +235,10 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose Amount lies outside the box-plot whiskers."""
     tx = _typed(spark, data_dir).select("TransactionId", "CustomerId", "Amount")
     fences = prof.box_fences(tx.select("Amount"), ["Amount"]).first()
-    lo, hi = fences["_fence_lo"], fences["_fence_hi"]
+    # Without a present amount there are no fences, and so no outliers.
+    lo, hi = (F.lit(fences[x] if fences else None).cast("double") for x in ("_fence_lo", "_fence_hi"))
     a = F.col("Amount")
-    return tx.where((a < F.lit(lo)) | (a > F.lit(hi))).withColumn(
-        "side", F.when(a < F.lit(lo), F.lit("low")).otherwise(F.lit("high"))
-    )
+    return tx.where((a < lo) | (a > hi)).withColumn("side", F.when(a < lo, F.lit("low")).otherwise(F.lit("high")))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

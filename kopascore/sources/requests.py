@@ -42,7 +42,8 @@ def _strict_json(body: Column) -> Column:
     """Rewrite bare NaN / Infinity tokens to null, leaving string literals alone."""
     marked = F.regexp_replace(body, _LITERAL_OR_TOKEN, f"$1{_MARK}$2")
     nulled = F.regexp_replace(marked, f"{_MARK}(?:-?Infinity|NaN)", "null")
-    return F.regexp_replace(nulled, _MARK, "")
+    # The mark is a control character, which no JSON text may hold as it is.
+    return F.when(~F.contains(body, F.lit(_MARK)), F.regexp_replace(nulled, _MARK, ""))
 
 
 def _strip(text: Column) -> Column:
@@ -79,7 +80,10 @@ def _field_value(name: str) -> Column:
     if name == STRING_FIELD:
         return F.when(is_text, raw)
     if name in INTEGER_FIELDS:
-        whole = is_int | (is_num & _finite(dbl) & (dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(9.2e18)))
+        # A decimal is judged by its digits; a double would round small fractions away.
+        whole = is_int | F.when(t.startswith("DECIMAL"), raw.rlike(r"^-?[0-9]+(\.0*)?$")).otherwise(
+            is_num & _finite(dbl) & (dbl == F.floor(dbl))
+        )
         value = (
             F.when(is_num & whole, F.try_variant_get(x, "$", "bigint"))
             .when(is_text & text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
@@ -111,8 +115,13 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     Built in stages (body, field variants, field types, values, errors) so
     each variant extraction is computed once and generated code stays small.
     """
-    v = F.try_parse_json(_strict_json(F.col("body")))
-    staged = requests.withColumn("_v0", v)
+    # A repeated key is no reason to reject a body.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As the first of exactly two elements, so that nothing may follow the body.
+    pair = F.try_parse_json(F.concat(F.lit("["), _strict_json(F.col("body")), F.lit(",0]")))
+    staged = requests.withColumn("_pair", pair)
+    alone = F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    staged = staged.withColumn("_v0", F.when(alone, F.try_variant_get("_pair", "$[0]", "variant")))
     staged = staged.withColumn("_v", F.when(F.schema_of_variant("_v0").startswith("OBJECT"), F.col("_v0")))
     for name in FIELDS:
         staged = staged.withColumns(_field_columns(name))

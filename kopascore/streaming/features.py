@@ -20,7 +20,6 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kopascore.functions.cleaning import MONEY
 from kopascore.functions.timeparse import elapsed_days, plus_one_day
 from kopascore.operators.features import FEATURES, customer_aggregate
 from kopascore.session import fresh_dir
@@ -95,8 +94,8 @@ def current_features(spark: SparkSession, output: str) -> DataFrame:
         .select(
             KEY,
             n.alias("Transaction_Count"),
-            F.coalesce(F.col("_sum_amount"), F.lit(0).cast(MONEY)).cast("double").alias("Total_Amount"),
-            F.when(n > 0, F.col("_sum_amount").cast("double") / n).alias("Average_Amount"),
+            F.coalesce(F.col("_sum_amount"), F.lit(0.0)).alias("Total_Amount"),
+            F.when(n > 0, F.col("_sum_amount") / n).alias("Average_Amount"),
             F.when(n >= 2, F.col("_sd_amount")).otherwise(F.lit(0.0)).alias("Std_Amount"),
             elapsed_days(F.col("_last"), plus_one_day(F.col("_snapshot"))).alias("RecencyDays"),
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kopascore.sources.tables import SCHEMAS
@@ -9,8 +11,8 @@ from kopascore.sources.tables import SCHEMAS
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` arriving in ``folder`` (``<name>.parquet`` and
-    ``<name>-*.parquet``), with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    ``<name>-*.parquet``, each a file or a folder of part files), with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{{{name},{name}-*}}.parquet"))

@@ -3,8 +3,8 @@
 Each micro-batch validates and scores its deliveries in one projection, with
 the production model loaded once per run and inlined as literals, and
 writes them to a delivery log (one folder per batch, written idempotently,
-so a replayed batch replaces its own output).  Rejected deliveries also go
-to a quarantine folder with their raw body and errors.
+so a replayed batch replaces its own output).  The quarantine lists rejected
+requests with their raw body and errors.
 
 Requests may be redelivered, out of order and late.  The scored table is
 the earliest delivery of every request id (smallest ``received_at``, then
@@ -33,16 +33,8 @@ COMPACT_EVERY = 50
 
 def _sink(output: str, model: scoring.LogisticModel):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Validated once and kept for both outputs of the batch; a filter on
-        # the validation result would otherwise re-run the JSON parsing.
-        scored = scoring.score(req.validate_bodies(batch), model).withColumn("_batch", F.lit(batch_id)).persist()
-        try:
-            scored.write.mode("overwrite").parquet(os.path.join(output, "deliveries", f"batch={batch_id}"))
-            req.rejects(scored).write.mode("overwrite").parquet(
-                os.path.join(output, "quarantine", f"batch={batch_id}")
-            )
-        finally:
-            scored.unpersist()
+        scored = scoring.score(req.validate_bodies(batch), model).withColumn("_batch", F.lit(batch_id))
+        scored.write.mode("overwrite").parquet(os.path.join(output, "deliveries", f"batch={batch_id}"))
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             compact(batch.sparkSession, output)
 
@@ -91,6 +83,11 @@ def scored_requests(spark: SparkSession, output: str) -> DataFrame:
     return earliest_deliveries(spark, output).where(F.col("accepted")).select(*SCORED_COLUMNS)
 
 
+def quarantined_requests(spark: SparkSession, output: str) -> DataFrame:
+    """Earliest delivery per request id, when rejected, with its raw body and errors."""
+    return req.rejects(earliest_deliveries(spark, output))
+
+
 def score_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate and score all arrived requests as a stream; returns the scored table."""
     out = output or fresh_dir(spark, "request-stream")
@@ -99,4 +96,4 @@ def score_request_stream(spark: SparkSession, data_dir: str, output: str | None
     return scored_requests(spark, out)
 
 
-__all__ = ["score_request_stream", "start_request_stream", "scored_requests"]
+__all__ = ["score_request_stream", "start_request_stream", "scored_requests", "quarantined_requests"]

@@ -18,9 +18,9 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kopascore.functions.cleaning import MONEY, exact_money, nan_to_null
+from kopascore.functions.cleaning import MONEY, exact_money, inexact_money, nan_to_null
 from kopascore.functions.timeparse import elapsed_days, plus_one_day
 from kopascore.operators.features import FEATURES
 from kopascore.session import fresh_dir
@@ -28,7 +28,7 @@ from kopascore.sources.tables import TRANSACTIONS, typed_transactions
 from kopascore.streaming.files import read_table_stream
 
 KEY = "CustomerId"
-STATE_SCHEMA = f"{KEY} string, n bigint, total decimal(38,6), m2 double, last timestamp_ntz"
+STATE_SCHEMA = f"{KEY} string, n bigint, total decimal(38,6), rest double, m2 double, last timestamp_ntz"
 
 
 def batch_state(tx: DataFrame) -> DataFrame:
@@ -37,11 +37,17 @@ def batch_state(tx: DataFrame) -> DataFrame:
     return tx.groupBy(KEY).agg(
         F.count(amt).alias("n"),
         F.sum(exact_money("Amount")).alias("total"),
+        F.coalesce(F.sum(inexact_money("Amount")), F.lit(0.0)).alias("rest"),
         (F.coalesce(F.var_pop(amt), F.lit(0.0)) * F.count(amt)).alias("m2"),
         F.max("TransactionStartTime").alias("last"),
     )
 
 
+def _amount_total(side: str = "") -> Column:
+    """The summed amounts of a state as a double."""
+    return F.coalesce(F.col(f"{side}total").cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"{side}rest"), F.lit(0.0))
+
+
 def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
     """Combine two state tables key by key (NULL key matched to NULL key)."""
     a, b = old.alias("a"), new.alias("b")
@@ -49,8 +55,8 @@ def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
     na, nb = F.coalesce(F.col("a.n"), F.lit(0)), F.coalesce(F.col("b.n"), F.lit(0))
     ta, tb = F.col("a.total"), F.col("b.total")
     n = na + nb
-    mean_a = ta.cast("double") / na
-    mean_b = tb.cast("double") / nb
+    mean_a = _amount_total("a.") / na
+    mean_b = _amount_total("b.") / nb
     delta = mean_b - mean_a
     cross = F.when((na > 0) & (nb > 0), delta * delta * na * nb / n).otherwise(F.lit(0.0))
     m2 = F.coalesce(F.col("a.m2"), F.lit(0.0)) + F.coalesce(F.col("b.m2"), F.lit(0.0)) + cross
@@ -59,6 +65,7 @@ def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
         F.coalesce(F.col(f"a.{KEY}"), F.col(f"b.{KEY}")).alias(KEY),
         n.alias("n"),
         total.cast(MONEY).alias("total"),
+        (F.coalesce(F.col("a.rest"), F.lit(0.0)) + F.coalesce(F.col("b.rest"), F.lit(0.0))).alias("rest"),
         m2.alias("m2"),
         F.greatest(F.col("a.last"), F.col("b.last")).alias("last"),
     )
@@ -114,8 +121,8 @@ def read_features(spark: SparkSession, store: str) -> DataFrame:
         .select(
             KEY,
             n.alias("Transaction_Count"),
-            F.coalesce(F.col("total"), F.lit(0).cast(MONEY)).cast("double").alias("Total_Amount"),
-            F.when(n > 0, F.col("total").cast("double") / n).alias("Average_Amount"),
+            _amount_total().alias("Total_Amount"),
+            F.when(n > 0, _amount_total() / n).alias("Average_Amount"),
             F.when(n >= 2, F.sqrt(F.col("m2") / (n - 1))).otherwise(F.lit(0.0)).alias("Std_Amount"),
             elapsed_days(F.col("last"), plus_one_day(F.col("_snapshot"))).alias("RecencyDays"),
         )

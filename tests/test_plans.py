@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window, functions as F
 
 from kopascore.plans import customers, profiling, scoring
 
@@ -33,8 +34,7 @@ RANKED = [customers.riskiest_tenth, customers.fractional_rank]
 def test_windows_are_partitioned(spark, small_dir, job):
     import re
 
-    df = job(spark, small_dir)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
-    assert all(not re.search(r"\], \[\], \[", line) for line in windows), windows
+    global_window = r"Window \[[^\n]*\n[^\n]*Sort[^\n]*\n[^\n]*Exchange SinglePartition"
+    in_one_task = spark.range(9).select(F.sum("id").over(Window.orderBy("id")))
+    assert re.search(global_window, _plan(in_one_task))
+    assert not re.search(global_window, _plan(job(spark, small_dir)))

@@ -101,5 +101,5 @@ def test_request_stream_equals_batch_whatever_the_order(spark, odd_dir, monkeypa
         f"{odd_dir}/score_requests.parquet"))
     want = scoring.score(batch.where("accepted"), model).select(*stream_requests.SCORED_COLUMNS).collect()
     assert_same_rows(got, [tuple(r) for r in want])
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert quarantined.where(F.size("errors") == 0).count() == 0
+    quarantined = stream_requests.quarantined_requests(spark, out)
+    assert_same_rows(quarantined.collect(), [tuple(r) for r in req.rejects(batch).collect()])
