@@ -72,3 +72,43 @@ def ingest_transactions(spark: SparkSession, data_dir: str, output: str | None =
         for job in jobs:
             job.result()
     return spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per TransactionId: its latest version, ``n_exports`` and ``n_amounts``.
+
+    The latest version comes from the highest batch number; a BatchId without
+    a number ranks lowest, and ties go to the greatest row by column order.
+    ``n_exports`` counts the id's rows and ``n_amounts`` its distinct amounts,
+    more than one where the amount was corrected.
+    """
+    digits = F.regexp_extract("BatchId", r"\ABatchId_0*([0-9]+)\z", 1)
+    # Of two numbers without leading zeros the longer one is greater, whatever their size.
+    version = F.struct(F.length(digits).alias("_length"), digits.alias("_digits"), *INGESTED_COLUMNS)
+    return (
+        rows.groupBy(F.col("TransactionId").alias("_id"))
+        .agg(
+            F.max(version).alias("_latest"),
+            F.count(F.lit(1)).alias("n_exports"),
+            F.count_distinct("Amount").alias("n_amounts"),
+        )
+        .select("_latest.*", "n_exports", "n_amounts")
+        .drop("_length", "_digits")
+    )
+
+
+def reconcile_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A ledger of both feeds that holds every transaction once, in its latest version.
+
+    Writes the ledger to ``<output>/ledger`` and the replaced rows that differ
+    from the kept one to ``<output>/replaced``; returns the written ledger.
+    """
+    out = output or fresh_dir(spark, "reconcile-transactions")
+    rows = ingest_transactions(spark, data_dir)
+    ledger_path = os.path.join(out, "ledger")
+    latest_versions(rows).write.mode("overwrite").parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
+    kept = ledger.where("n_exports > 1").select("TransactionId", F.struct(*INGESTED_COLUMNS).alias("_kept"))
+    replaced = rows.join(kept, "TransactionId").where(~F.struct(*INGESTED_COLUMNS).eqNullSafe(F.col("_kept")))
+    replaced.select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "replaced"))
+    return ledger

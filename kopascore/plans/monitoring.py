@@ -1,10 +1,14 @@
-"""Jobs for watching the data behind the model: customer activity by month, and labels that disagree."""
+"""Jobs for watching the data behind the model: customer activity and scores by month, and labels that disagree."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopascore.functions.cleaning import money_sum, nan_to_null
+from kopascore.functions.ordering import exact_quantiles
+from kopascore.operators.labels import customer_labels
+from kopascore.plans.scoring import both_feeds, score_customers
+from kopascore.session import cut_lineage
 from kopascore.sources.tables import RISK_LABELS, read_table, read_transactions
 
 
@@ -33,3 +37,41 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("is_high_risk").alias("highest"),
     )
     return found.where("CustomerId is not null and lowest <> highest").drop("lowest", "highest")
+
+
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production scores per month of the customers' last activity, beside the recorded risk rate.
+
+    Customers without a score are left out.  Scores drifting away from
+    ``label_rate`` among the labelled customers show a model that no longer
+    fits.
+    """
+    last = both_feeds(spark, data_dir).where("CustomerId is not null").groupBy("CustomerId").agg(
+        F.trunc(F.max("TransactionStartTime").cast("date"), "month").alias("month")
+    )
+    scored = score_customers(spark, data_dir).where("risk_score is not null")
+    scored = scored.select("CustomerId", "risk_score", "is_high_risk").join(last, "CustomerId")
+    labels = customer_labels(read_table(spark, data_dir, RISK_LABELS)).select("CustomerId", F.col("is_high_risk").alias("label"))
+    scored = cut_lineage(scored.join(labels, "CustomerId", "left"), "scores-by-month")
+    quartiles = exact_quantiles(scored, "risk_score", [0.25, 0.5, 0.75], ["month"]).groupBy("month").agg(
+        *(F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)))
+    )
+    return (
+        scored.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.avg("risk_score").alias("mean_score"),
+            F.stddev_samp("risk_score").alias("std_score"),
+            F.min("risk_score").alias("min_score"),
+            F.max("risk_score").alias("max_score"),
+            F.avg(F.col("is_high_risk").cast("int")).alias("high_risk_share"),
+            F.count("label").alias("n_labelled"),
+            F.avg(F.when(F.col("label").isNotNull(), F.col("risk_score"))).alias("labelled_mean_score"),
+            F.avg((F.col("label") == 1).cast("int")).alias("label_rate"),
+        )
+        .join(quartiles, "month")
+        .select(
+            "month", "n_customers", "mean_score", "std_score", "min_score", "q1", "median", "q3", "max_score",
+            "high_risk_share", "n_labelled", "labelled_mean_score", "label_rate",
+        )
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from kopascore.functions.cleaning import nan_to_null
 from kopascore.functions.ordering import attach_by_key
 from kopascore.operators import features as feat
 from kopascore.operators import labels as lab
@@ -278,3 +280,62 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
         for done in [pool.submit(job) for job in outputs]:
             done.result()
     return labelled
+
+
+def weight_of_evidence(customers: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Per predictor and bin: customers of each label, weight of evidence and the predictor's information value.
+
+    Both measures are NULL where a label has no customer.
+    """
+    bins = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            prep.bin_index(F.col(name), e).cast("int").alias("bin"),
+            F.array(*map(F.lit, e)).alias("edges"),
+        )
+        for name, e in edges.items()
+    ]
+    counts = (
+        customers.select("is_high_risk", F.inline(F.array(*bins)))
+        .where("bin is not null")
+        .groupBy("feature", "bin", F.get("edges", F.col("bin")).alias("bin_low"), F.get("edges", F.col("bin") + 1).alias("bin_high"))
+        .agg(F.count_if(F.col("is_high_risk") == 1).alias("n_high"), F.count_if(F.col("is_high_risk") == 0).alias("n_low"))
+    )
+    # A predictor has five bins at most.
+    feature = Window.partitionBy("feature")
+    all_high, all_low = (F.nullif(F.sum(n).over(feature), F.lit(0)) for n in ("n_high", "n_low"))
+    woe = F.ln(((F.col("n_low") + 0.5) / all_low) / ((F.col("n_high") + 0.5) / all_high))
+    value = (F.col("n_low") / all_low - F.col("n_high") / all_high) * F.col("woe")
+    return counts.withColumn("woe", woe).withColumn("_part", value).select(
+        *counts.columns, "woe", F.sum("_part").over(feature).alias("information_value")
+    )
+
+
+def predictor_woe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Weight of evidence and information value of each customer predictor, to screen scorecard predictors.
+
+    Predictors are cut at their quantiles; one with a single value is left
+    out.  Writes the table to ``<output>/bins`` and the customers, each
+    predictor replaced by its bin's weight of evidence, to
+    ``<output>/customers``; returns the table.
+    """
+    out = output or fresh_dir(spark, "predictor-woe")
+    table = lab.training_table(feat.customer_features(_typed(spark, data_dir)), read_table(spark, data_dir, RISK_LABELS))
+    as_numbers = {name: nan_to_null(F.col(name).cast("double")) for name in feat.FEATURES}
+    customers = cut_lineage(table.withColumns(as_numbers), "labelled-customers")
+    edges = {name: e for name, e in prep.fit_bin_edges(customers, feat.FEATURES).items() if len(e) > 1}
+    bins_path = os.path.join(out, "bins")
+    empty = "feature string, bin int, bin_low double, bin_high double, n_high bigint, n_low bigint, woe double, information_value double"
+    found = weight_of_evidence(customers, edges) if edges else spark.createDataFrame([], empty)
+    found.coalesce(1).write.mode("overwrite").parquet(bins_path)
+    found = spark.read.parquet(bins_path)
+    by_bin = {(r["feature"], r["bin"]): r["woe"] for r in found.collect()}
+    replaced = {
+        name: F.get(
+            F.array(*(F.lit(by_bin.get((name, i))).cast("double") for i in range(len(edges[name]) - 1))),
+            prep.bin_index(F.col(name), edges[name]),
+        ) if name in edges else F.lit(None).cast("double")
+        for name in feat.FEATURES
+    }
+    customers.withColumns(replaced).write.mode("overwrite").parquet(os.path.join(out, "customers"))
+    return found
