@@ -37,6 +37,7 @@ GRAM = 48
 BLOCK = 8
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_UPPER = np.uint64(0xFFFFFFFF00000000)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -71,21 +72,18 @@ class Fingerprints:
 def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` values, the index of its smallest, the leftmost of equals.
 
-    Each window is the end of one block of ``width`` values and the start of the next.
+    Values are compared by their upper 32 bits; the lower ones make room for
+    the index, so that one minimum finds both.  Minima of ever wider windows
+    come from two of half the width.
     """
-    n = len(values)
-    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:n] = values
-    blocks, place = padded.reshape(-1, width), np.arange(len(padded)).reshape(-1, width)
-    head = np.minimum.accumulate(blocks, axis=1)
-    drops = np.ones(blocks.shape, bool)
-    drops[:, 1:] = head[:, 1:] < head[:, :-1]
-    head_at = np.maximum.accumulate(np.where(drops, place, 0), axis=1)
-    tail = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1]
-    tail_at = np.minimum.accumulate(np.where(blocks == tail, place, len(padded))[:, ::-1], axis=1)[:, ::-1]
-    first = np.arange(n - width + 1)
-    last = first + width - 1
-    return np.where(tail.ravel()[first] <= head.ravel()[last], tail_at.ravel()[first], head_at.ravel()[last])
+    low = (values & _UPPER) | np.arange(len(values), dtype=np.uint64)
+    size = 1
+    while 2 * size <= width:
+        low = np.minimum(low[:-size], low[size:])
+        size *= 2
+    if size < width:
+        low = np.minimum(low[: size - width], low[width - size :])
+    return (low & ~_UPPER).astype(np.int64)
 
 
 SUFFIXES = {"key": "long", "first": "int", "last": "int", "at": "int", "lead": "long", "rest": "long"}
