@@ -30,6 +30,7 @@ RISK_LABELS = "risk_labels"
 SCORE_REQUESTS = "score_requests"
 MODEL_VERSIONS = "model_versions"
 MODEL_TERMS = "model_terms"
+LOAN_OUTCOMES = "loan_outcomes"
 
 START_TIME = "TransactionStartTime"
 LEGACY_TIME = "TransactionTime"
@@ -92,6 +93,16 @@ SCHEMAS: dict[str, StructType] = {
             StructField("weight", DoubleType()),
         ]
     ),
+    LOAN_OUTCOMES: StructType(
+        [
+            StructField("loan_id", LongType()),
+            StructField("CustomerId", StringType()),
+            StructField("granted_at", TimestampNTZType()),
+            StructField("defaulted", IntegerType()),
+            StructField("observed_at", TimestampNTZType()),
+            StructField("reported_at", TimestampNTZType()),
+        ]
+    ),
 }
 
 # Columns of a typed transaction table, as produced by ``typed_transactions``.
