@@ -12,7 +12,7 @@ from kopascore.operators.features import FEATURES
 from kopascore.plans.outcomes import (
     _production_model, backtest_production_model, final_outcomes, point_in_time_training_set, risk_band_migration, split_by_time,
 )
-from kopascore.sources.tables import read_transactions
+from kopascore.sources.tables import LOAN_OUTCOMES, MODEL_TERMS, MODEL_VERSIONS, TRANSACTIONS, read_table, read_transactions
 
 NOON = datetime(2025, 3, 9, 12)
 
@@ -93,3 +93,11 @@ def test_band_migration(spark, folder, request):
             expected[move] = expected.get(move, 0) + 1
         month, before = after, now
     assert {tuple(r)[:3]: r["n_customers"] for r in risk_band_migration(spark, folder).collect()} == expected
+
+
+def test_no_transactions(spark, small_dir, tmp_path):
+    for name in (LOAN_OUTCOMES, TRANSACTIONS, MODEL_VERSIONS, MODEL_TERMS):
+        table = read_table(spark, small_dir, name)
+        (table.limit(0) if name == TRANSACTIONS else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (point_in_time_training_set, backtest_production_model, risk_band_migration):
+        assert job(spark, str(tmp_path)).collect() == []
