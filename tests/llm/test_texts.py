@@ -122,6 +122,31 @@ def test_shared_passages_put_documents_in_one_class(docs, nothing):
     assert passages.shared_passages(nothing).count() == 0
 
 
+def test_short_passages_are_shared_between_different_surroundings(spark):
+    """Copies of 50 words, and copies with another word inside, which leaves 41 of 51 shingles in common; all made up."""
+    rows = []
+    for i in range(400):
+        passage = words(5000 + i, 50).split()
+        edited = [*passage]
+        if i % 2:
+            edited[5 + i % 40] = "another"
+        for j, own in enumerate((passage, edited)):
+            rows.append((2 * i + j, f"{words(6000 + 2 * i + j, 60)} {' '.join(own)} {words(7000 + 2 * i + j, 60)}"))
+    found = by_id(passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id"))
+    linked = [found[2 * i + 1] == (2 * i,) for i in range(400)]
+    assert all(linked[::2]) and sum(linked[1::2]) >= 190
+
+
+def test_any_place_can_make_windows_similar():
+    r = np.random.default_rng(8)
+    for _ in range(300):
+        one, two = r.integers(0, 2**32, (2, 91), np.uint32)
+        start, size = r.integers(0, 46), r.integers(36, 50)
+        two[start : start + size] = one[start : start + size]
+        shares = [len({*one[i : i + 46]} & {*two[i : i + 46]}) / len({*one[i : i + 46]} | {*two[i : i + 46]}) for i in range(46)]
+        assert passages.similar((0, 45, one), (0, 45, two), 46, 0.8) == (max(shares) >= 0.8)
+
+
 def test_packing_places_every_token_once(docs, nothing):
     path = packing.vocabulary_file()
     reference = Tokenizer.from_file(path)
