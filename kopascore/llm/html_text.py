@@ -26,13 +26,18 @@ from kopascore.llm.texts import read_corpus
 RAW = ["script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "xmp"]
 #: Elements that stand beside an article or inside it, but aren't part of its text.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "option", "label", "fieldset", "head", "audio", "video", "canvas", "object"}
-#: Words of class, id and role that mark such elements.
+#: Words of class, id and role that mark such elements, alone or with words for their place and kind.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
     "notice notices alert popup modal overlay sidebar nav navbar navigation menu breadcrumb breadcrumbs footer masthead toolbar "
     "comment comments reply replies respond disqus share sharing social related recommended newsletter subscribe signup login "
     "search pagination pager contentinfo complementary".split()
 )
+PLACE_WORDS = set(
+    "area bar block body bottom box btn button buttons container content form global head header inner items item left links link list "
+    "main page panel post posts article articles primary right secondary section site top widget widgets wrap wrapper".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that carry text within a line; all others start a new block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,26 +50,43 @@ MARKUP = re.compile(
     rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*){ATTRIBUTES}>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 Path = tuple[str, ...]
 
 
-def text_blocks(page: str) -> list[tuple[Path, str]]:
-    """The blocks of text that may belong to an article, in page order, each with its tag path.
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role as a whole names something beside the text: ``site-nav`` does, ``no-sidebar`` doesn't."""
+    words = set(re.findall(r"[^\W\d_]+", name.lower()))
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
+def text_blocks(page: str) -> list[tuple[Path, str, bool]]:
+    """The blocks of text that may belong to an article, in page order, each with its tag path and whether it is in doubt.
 
     A path has the block elements from the root on, with their first class.
+    In doubt are articles that only a name, their own or that of an element
+    around them, puts beside the text.
     """
-    blocks: list[tuple[Path, str]] = []
-    open_: list[tuple[str, str, bool]] = []  # element, its name in paths, whether it is beside the text
+    blocks: list[tuple[Path, str, bool]] = []
+    open_: list[tuple[str, str, str]] = []  # element, its name in paths, what puts it beside the text: "tag", "name" or nothing
     parts: list[str] = []
 
     def settle():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(beside for _, _, beside in open_):
-            blocks.append((tuple(name for tag, name, _ in open_ if tag not in INLINE), text))
+        if not text:
+            return
+        doubt = beside = False
+        for tag, _, why in open_:
+            beside |= bool(why)
+            if why == "tag":
+                return
+            if beside and tag in ("article", "main"):
+                doubt, beside = True, False
+        if not beside:
+            blocks.append((tuple(name for tag, name, _ in open_ if tag not in INLINE), text, doubt))
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -92,21 +114,27 @@ def text_blocks(page: str) -> list[tuple[Path, str]]:
                     del open_[i:]
                 elif open_[i][0] not in INLINE:
                     break
-        names = " ".join("".join(x) for x in NAMES.findall(found[0])) if "=" in found[0] else ""
-        words = set(re.split(r"[^a-z]+", names.lower()))
+        names = [(kind.lower(), name) for kind, *x in NAMES.findall(found[0]) for name in "".join(x).split()] if "=" in found[0] else []
         inside = any(t in ("article", "main") for t, _, _ in open_)
-        beside = tag in ASIDE or (tag == "header" and not inside) or tag not in ("html", "body") and bool(words & ASIDE_WORDS)
-        open_.append((tag, f"{tag}.{names.split()[0]}" if names.split() else tag, beside))
+        # Ids of headings and of an article's sections are targets of links and tell their subject.
+        target = tag in HEADINGS or tag == "section" and inside
+        if tag in ASIDE or (tag == "header" and not inside):
+            beside = "tag"
+        elif tag not in ("html", "body") and any(names_aside(name) for kind, name in names if not (target and kind == "id")):
+            beside = "name"
+        else:
+            beside = ""
+        open_.append((tag, f"{tag}.{names[0][1]}" if names else tag, beside))
     parts.append(page[at:])
     settle()
     return blocks
 
 
-def path_scores(blocks: list[tuple[Path, str]]) -> dict[Path, float]:
+def path_scores(blocks: list[tuple[Path, str, bool]]) -> dict[Path, float]:
     """For each path, text length and punctuation per block, smoothed along the page and multiplied."""
-    size, marks = np.array([(len(t), len(PUNCTUATION.findall(t))) for _, t in blocks], float).T
+    size, marks = np.array([(len(t), len(PUNCTUATION.findall(t))) for _, t, _ in blocks], float).T
     places = defaultdict(list)
-    for i, (path, _) in enumerate(blocks):
+    for i, (path, _, _) in enumerate(blocks):
         places[path].append(i)
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     fused = np.ones(len(blocks))
@@ -121,6 +149,10 @@ def path_scores(blocks: list[tuple[Path, str]]) -> dict[Path, float]:
 def main_text(page: str) -> str:
     """The blocks of the page's article, one to a line; empty if it has none."""
     blocks = text_blocks(page)
+    if doubtful := {path for path, _, doubt in blocks if doubt}:
+        scores = path_scores(blocks)
+        if max(scores, key=scores.get) not in doubtful:
+            blocks = [b for b in blocks if not b[2]]
     for mark in ("article", "main"):
         if own := [b for b in blocks if any(name.split(".")[0] == mark for name in b[0])]:
             blocks = own
@@ -132,7 +164,7 @@ def main_text(page: str) -> str:
     threshold = min(values.max(), values.std())
     # The innermost element around all paths that reach the threshold.
     around = os.path.commonprefix([path[:-1] for path, score in scores.items() if score >= threshold])
-    return "\n".join(text for path, text in blocks if path[: len(around)] == tuple(around))
+    return "\n".join(text for path, text, _ in blocks if path[: len(around)] == tuple(around))
 
 
 def extracted(page: Column) -> Column:

@@ -238,6 +238,23 @@ def test_main_text_of_pages():
     assert html_text.main_text("<div id=menu>x</div><div class=body><h2>Title</h2><p>Some text, long enough. More.</p></div>").startswith("Title\n")
 
 
+def test_names_alone_do_not_drop_an_article():
+    text = "<p>Some text, long enough. More of it, too.</p>"
+    kept = "Some text, long enough. More of it, too."
+    for page in (
+        f'<article class="post has-sidebar">{text}</article>',
+        f'<div class="layout no-comments">{text}</div>',
+        f'<main id="search-guide">{text}</main>',
+        f'<main id="search">{text}</main>',
+        f'<div class="sidebar"><div><article class="sponsored">{text}</article></div></div><p>End</p>',
+    ):
+        assert html_text.main_text(page) == kept, page
+    parts = f'<h2 id="search">Search</h2>{text}<section id="related-work">{text}</section><section id="comments">{text}</section>'
+    assert html_text.main_text(f"<article>{parts}</article>") == "\n".join(["Search", kept, kept, kept])
+    beside = '<div class="share-buttons">Share, now!</div><div id="comment-list"><article class="comment"><p>Nice.</p></article></div>'
+    assert html_text.main_text(f"<article>{text}{beside}</article>") == kept
+
+
 def test_nearest_vectors_are_exact(spark):
     r = np.random.default_rng(7)
     rows = [(i, r.normal(0, 0.2, 16).tolist()) for i in range(300)] + [(300, [0.1] * 16), (301, [0.1] * 16)]
