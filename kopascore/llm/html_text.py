@@ -3,9 +3,10 @@
 A page's article fills a few root-to-leaf tag paths with long, punctuated text;
 menus and notices have many short texts on theirs.  Text length and
 punctuation per path, smoothed along the page and combined, tell them apart.
-The element that holds the paths above the threshold is the article, and all
-of its text is taken, short paragraphs and headings included, but for elements
-that never hold an article's text.
+An article or main element is the article; on pages without one it is the
+element that holds the paths above the threshold, with the headings right before
+it.  All of its text is taken, short paragraphs and headings included, but for
+elements that never hold an article's text.
 """
 
 from __future__ import annotations
@@ -154,9 +155,8 @@ def main_text(page: str) -> str:
         if max(scores, key=scores.get) not in doubtful:
             blocks = [b for b in blocks if not b[2]]
     for mark in ("article", "main"):
-        if own := [b for b in blocks if any(name.split(".")[0] == mark for name in b[0])]:
-            blocks = own
-            break
+        if own := [text for path, text, _ in blocks if any(name.split(".")[0] == mark for name in path)]:
+            return "\n".join(own)
     if not blocks:
         return ""
     scores = path_scores(blocks)
@@ -164,7 +164,10 @@ def main_text(page: str) -> str:
     threshold = min(values.max(), values.std())
     # The innermost element around all paths that reach the threshold.
     around = os.path.commonprefix([path[:-1] for path, score in scores.items() if score >= threshold])
-    return "\n".join(text for path, text, _ in blocks if path[: len(around)] == tuple(around))
+    taken = [path[: len(around)] == tuple(around) for path, _, _ in blocks]
+    for i in range(len(blocks) - 2, -1, -1):
+        taken[i] |= taken[i + 1] and bool(blocks[i][0]) and blocks[i][0][-1].split(".")[0] in HEADINGS
+    return "\n".join(text for (_, text, _), own in zip(blocks, taken) if own)
 
 
 def extracted(page: Column) -> Column:

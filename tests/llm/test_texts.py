@@ -255,6 +255,16 @@ def test_names_alone_do_not_drop_an_article():
     assert html_text.main_text(f"<article>{text}{beside}</article>") == kept
 
 
+def test_an_article_keeps_its_short_parts():
+    long = "<p>A long paragraph, with many words; and stops. It goes on, and on.</p>" * 4
+    parts = f'<h1>Title</h1><div class="lead"><p>Lead</p></div><div class="body">{long}</div><div class="end"><p>End</p></div>'
+    for mark in ("article", "main"):
+        lines = html_text.main_text(f"<div><p>Before</p></div><{mark}>{parts}</{mark}><div><p>After</p></div>").split("\n")
+        assert lines[:2] == ["Title", "Lead"] and lines[-1] == "End" and len(lines) == 7
+    lines = html_text.main_text(f'<div><p>Before</p></div><h1>Title</h1><div class="body">{long}</div><div><p>After</p></div>').split("\n")
+    assert lines[0] == "Title" and len(lines) == 5
+
+
 def test_nearest_vectors_are_exact(spark):
     r = np.random.default_rng(7)
     rows = [(i, r.normal(0, 0.2, 16).tolist()) for i in range(300)] + [(300, [0.1] * 16), (301, [0.1] * 16)]
