@@ -97,11 +97,16 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         for gap in range(length, capacity):
             while rest and open_[gap]:
                 lengths, n = open_[gap].pop()
-                placed = min(rest, n)
-                if n > placed:
-                    open_[gap].append((lengths, n - placed))
-                open_[gap - length].append((lengths + (length,), placed))
-                rest -= placed
+                # A sequence that takes a piece then has the smallest gap, so it takes all that fit.
+                each = gap // length
+                full = min(n, rest // each)
+                for k, times in ((each, full), (rest % each if full < n else 0, 1)):
+                    if k and times:
+                        open_[gap - k * length].append((lengths + (length,) * k, times))
+                        rest -= k * times
+                        n -= times
+                if n:
+                    open_[gap].append((lengths, n))
         each = capacity // length
         for k, n in ((each, rest // each), (rest % each, 1)):
             if k and n:

@@ -177,6 +177,15 @@ def test_exact_complements_leave_no_gap():
     assert sum(times for _, times in plan) == -(-int((counts * np.arange(101)).sum()) // 100)
 
 
+def test_gaps_take_all_pieces_that_fit():
+    for small, sequences in ((200, 100), (201, 101), (3, 100)):
+        counts = np.zeros(1025, np.int64)
+        counts[[600, 200]] = 100, small
+        plan = packing.plan_sequences(counts)
+        assert sum(times for _, times in plan) == sequences and all(sum(lengths) <= 1024 for lengths, _ in plan)
+        assert [sum(times * lengths.count(n) for lengths, times in plan) for n in (600, 200)] == [100, small]
+
+
 def test_personal_data_is_what_the_patterns_find():
     email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
     phone = r"\+[0-9][\x20().0-9-]+[0-9]"
