@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from xxhash import xxh64_intdigest
 
 from kopascore.llm.components import connected_components
-from kopascore.llm.texts import Scratch, read_corpus, text_or_empty
+from kopascore.llm.texts import Scratch, read_corpus, row_key, text_or_empty
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -206,7 +206,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, in the columns of ``docs``."""
-    groups = near_duplicates(docs, words, max_bits)
-    repeats = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(Scratch(docs.sparkSession, "near-duplicates").write(repeats), "doc_id", "left_anti")
+    """One row of each group of near-duplicate texts, the one with the smallest doc_id, in the columns of ``docs``.
+
+    Repeated rows are copies like any other, and so are rows without a doc_id,
+    which stay only where no row of the group has one.  Unlike texts under one
+    doc_id belong to different groups, so that none of them is lost.
+    """
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    keyed = docs.withColumn("_key", row_key())
+    prints = scratch.write(keyed.select("_key", "doc_id", fingerprint(text_or_empty(), words).alias("fingerprint")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")
+    nodes = scratch.write(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")))
+    groups = connected_components(close_fingerprints(nodes, max_bits), "u", "v")
+    kept = nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first._key").alias("_key"), F.lit(True).alias("kept"))
+    # Rows that go, and kept ones that come several times; all others stay where they are.
+    rows = prints.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).join(kept, "_key", "left")
+    copies = scratch.write(rows.where("kept is null or n > 1").select("_key", "kept"))
+    once = keyed.join(copies.where("kept").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(copies, "_key", "left_anti").unionByName(once).select(*docs.columns)

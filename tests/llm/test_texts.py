@@ -79,6 +79,16 @@ def test_near_duplicates_are_components_of_close_fingerprints(docs, nothing):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(roots.values())
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    """Documents that come twice, with and without an id, and one id with two texts; all made up."""
+    text = [words(8000 + i, 200) for i in range(5)]
+    rows = [(1, text[0])] * 2 + [(2, text[0]), (None, text[0])] + [(None, text[1])] * 3 + [(4, text[2]), (4, text[3]), (3, text[3]), (5, text[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = {(1, text[0]), (None, text[1]), (4, text[2]), (3, text[3]), (5, text[4])}
+    assert kept.count() == 5 and set(map(tuple, kept.collect())) == expected
+    assert {r.text for r in repeats.remove_repeats(kept).collect()} == set(text)
+
+
 def test_large_groups_of_close_fingerprints_are_linked_in_blocks(spark):
     r = random.Random(4)
     prints = {(r.getrandbits(32) << 32 | 7) ^ (1 << r.randrange(64)) for _ in range(20)}
