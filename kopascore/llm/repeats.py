@@ -260,10 +260,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     edges = texts.select("key", packed("text").alias("packed")).join(runs, "key")
     blocks = mark_repeats(edges.mapInArrow(_string_blocks(length, BLOCK), _schema(BLOCKS)), scratch)
     single = blocks.where("part").select("key", "first", "lead", "edge", F.explode(F.sequence(F.lit(0), F.lit(BLOCK - 1))).alias("i"))
-    # What a string has beside the lead of its block is one stretch of the edge.
+    # What a string has beside the lead of its block is one stretch of the edge; its place tells how much of it comes before.
     single = single.withColumn("own", F.expr(f"substring(edge, i + 1, {BLOCK - 1})")).where("position(X'FF' IN own) = 0")
     strings = mark_repeats(
-        single.select("key", (F.col("first") + F.col("i")).alias("first"), F.xxhash64("lead", "own").alias("lead"), F.lit(0).cast("long").alias("rest")),
+        single.select("key", (F.col("first") + F.col("i")).alias("first"), F.xxhash64("lead", "own", "i").alias("lead"), F.lit(0).cast("long").alias("rest")),
         scratch,
     )
     spans = (

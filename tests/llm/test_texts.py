@@ -124,6 +124,17 @@ def test_repeated_passages_match_a_count_of_all_strings(docs, nothing, monkeypat
     assert left[50] == (None,) and left[53] == ("",) and left[55] == ("word",)
 
 
+def test_strings_with_equal_bytes_on_different_sides_are_no_repeats(spark):
+    """Pairs share 393 bytes; one text has seven dashes before them, the other behind; made up."""
+    rows = []
+    for i in range(60):
+        shared = words(9000 + i, 200).replace("é", "e")[:393]
+        rows.append((2 * i, f"{words(9100 + i, 80)}0-------{shared}1{words(9200 + i, 80)}"))
+        rows.append((2 * i + 1, f"{words(9300 + i, 80)}2{shared}-------3{words(9400 + i, 80)}"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeats.repeated_spans(df).count() == 0
+
+
 def test_shared_passages_put_documents_in_one_class(docs, nothing):
     found = by_id(passages.shared_passages(docs).select("doc_id", "class_id", "n_passages"))
     assert {found[i][0] for i in range(20, 26)} == {20} and {found[i][0] for i in (3, 30, 31, 34)} == {3}
