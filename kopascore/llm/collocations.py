@@ -23,8 +23,8 @@ LEAST = 10
 FIRST = 2000
 MAX_WORDS = 3
 # Text that a task reads before it passes on counts, and text whose suffixes meet in one group, in characters.
-READ = 16_000_000
-MEET = 16_000_000
+READ = 4_000_000
+MEET = 8_000_000
 # Parts of fewer suffixes are sorted at once.
 SMALL = 2048
 _GAP, _END = 32, 10
@@ -39,10 +39,10 @@ def _words(text: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     data = np.frombuffer(text.translate(_FOLD), np.uint8)
     inside = (data != _GAP) & (data != _END)
     starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
-    offsets = np.r_[np.cumsum(inside)[starts] - 1, inside.sum()].astype(np.int64)
+    offsets = np.r_[np.cumsum(inside, dtype=np.int32)[starts] - 1, inside.sum()].astype(np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-    pieces = np.cumsum(data == _END)[starts]
+    pieces = np.cumsum(data == _END, dtype=np.int32)[starts]
     return words.indices.to_numpy() + 1, pa.concat_arrays([pa.nulls(1, pa.large_binary()), words.dictionary]), pieces
 
 
