@@ -214,13 +214,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scratc
     """The pairs (a, b) whose sets are similar; ``a`` may have very many partners."""
     id_type = pairs.schema["a"].dataType.simpleString()
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("spread").alias(f"spread_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("spread").alias(f"spread_{side}")).hint("merge"), side)
     pairs = scratch.write(pairs.mapInArrow(_possible(percent), f"a {id_type}, b {id_type}").distinct())
     parts = pairs.groupBy("a").agg((1 + F.count("*") / PARTNERS).cast("int").alias("parts"))
     pairs = pairs.join(parts, "a").select("a", F.expr("pmod(xxhash64(b), parts)").alias("part"), "b")
     wanted = pairs.unionByName(pairs.select("a", "part", F.lit(None).cast(id_type).alias("b")).distinct())
     wanted = scratch.write(wanted.withColumn("doc_id", F.coalesce("b", "a")))
-    rows = texts.join(wanted, "doc_id").select("a", "part", "b", "text").repartition("a", "part").sortWithinPartitions("a", "part", "b")
+    # Sort-merge joins throughout: the tables of pairs and of sets grow with the corpus.
+    rows = texts.join(wanted.hint("merge"), "doc_id").select("a", "part", "b", "text").repartition("a", "part").sortWithinPartitions("a", "part", "b")
     return scratch.write(rows.mapInArrow(_verify(words, percent), f"a {id_type}, b {id_type}").distinct())
 
 
@@ -245,7 +246,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     nodes = scratch.write(sets.where("n > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node")))
 
     kinds = f"node {id_type}, gram long, place int, n int"
-    first = texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_prefixes(words, percent, counters), kinds)
+    first = texts.join(nodes.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi").mapInArrow(_prefixes(words, percent, counters), kinds)
     met = scratch.write(first.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared, kinds))
 
     def least(other: str) -> str:
@@ -265,7 +266,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     split = split.where("one <> other").select("gram", (1 + F.col("size") / BLOCK).cast("int").alias("blocks"))
     rows = named.join(split, "gram").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
     rows = rows.withColumn("meets", F.explode(F.expr("sequence(0, blocks - 1)")))
-    rows = rows.join(sets.select(F.col("doc_id").alias("node"), "spread"), "node").select(
+    rows = rows.join(sets.select(F.col("doc_id").alias("node"), "spread").hint("merge"), "node").select(
         "gram", F.least("own", "meets").alias("low"), F.greatest("own", "meets").alias("high"), "own", "node", "component", "place", "n", "spread"
     )
     key = ["gram", "low", "high"]
