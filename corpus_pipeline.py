@@ -16,6 +16,10 @@ from kopascore.llm.simhash import drop_near_duplicates
 from kopascore.llm.texts import Scratch, read_corpus
 
 
+# Passages go that repeat over so many bytes; fifty words of ordinary prose take 250 or more.
+PASSAGE_BYTES = 200
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """``docs`` with n_chars, where there is one, as the length of the text as it is now."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
@@ -33,7 +37,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur in several places out of the texts."""
-    return _recounted(remove_repeats(docs))
+    return _recounted(remove_repeats(docs, PASSAGE_BYTES))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

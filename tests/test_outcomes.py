@@ -69,6 +69,7 @@ def test_training_set_and_backtest(spark, folder, request):
     for r in rows[:: len(rows) // 3]:
         past = tx.where(F.col("TransactionStartTime") < at_time(r["granted_at"]))
         assert_same_features(r, features.customer_features(past).where(F.col("CustomerId") == r["CustomerId"]).first())
+    tx.unpersist()
     deciles = backtest_production_model(spark, folder).orderBy("decile").collect()
     complete = [r for r in rows if None not in [r[c] for c in FEATURES]]
     assert sum(d["n_loans"] for d in deciles) == len(complete)
@@ -92,6 +93,7 @@ def test_band_migration(spark, folder, request):
             move = month, before.get(customer, "NEW"), band
             expected[move] = expected.get(move, 0) + 1
         month, before = after, now
+    tx.unpersist()
     assert {tuple(r)[:3]: r["n_customers"] for r in risk_band_migration(spark, folder).collect()} == expected
 
 
