@@ -6,11 +6,14 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from kopascore.session import fresh_dir
+from kopascore.session import cut_lineage, fresh_dir
+from kopascore.sources.files import RECORD, UNREADABLE, read_csv_records
 from kopascore.sources.tables import (
     LEGACY_TIME,
     LEGACY_TRANSACTIONS,
+    SCHEMAS,
     START_TIME,
     TRANSACTIONS,
     TYPED_COLUMNS,
@@ -82,7 +85,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     ``n_exports`` counts the id's rows and ``n_amounts`` its distinct amounts,
     more than one where the amount was corrected.
     """
-    digits = F.regexp_extract("BatchId", r"\ABatchId_0*([0-9]+)\z", 1)
+    digits = F.coalesce(F.regexp_extract("BatchId", r"\ABatchId_0*([0-9]+)\z", 1), F.lit(""))
     # Of two numbers without leading zeros the longer one is greater, whatever their size.
     version = F.struct(F.length(digits).alias("_length"), digits.alias("_digits"), *INGESTED_COLUMNS)
     return (
@@ -112,3 +115,21 @@ def reconcile_transactions(spark: SparkSession, data_dir: str, output: str | Non
     replaced = rows.join(kept, "TransactionId").where(~F.struct(*INGESTED_COLUMNS).eqNullSafe(F.col("_kept")))
     replaced.select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "replaced"))
     return ledger
+
+
+def load_csv_transactions(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load a transaction feed from CSV exports into a typed table, bad rows set aside.
+
+    Columns are matched by header, whatever their order in a file.  Writes the
+    typed rows to ``<output>/transactions`` and those with a number or time
+    that can't be read to ``<output>/rejects``, as the text of the record and
+    the names of its bad fields; returns the written table.
+    """
+    out = output or fresh_dir(spark, "load-csv-transactions")
+    fields = [StructField(f.name, TimestampNTZType() if f.name == START_TIME else f.dataType) for f in SCHEMAS[TRANSACTIONS].fields]
+    # Written first, so that the files are parsed once for both outputs.
+    records = cut_lineage(read_csv_records(spark, path, StructType(fields)), "csv-records")
+    records.where(F.size(UNREADABLE) > 0).select(RECORD, UNREADABLE).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
+    table_path = os.path.join(out, "transactions")
+    records.where(F.size(UNREADABLE) == 0).drop(RECORD, UNREADABLE).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
