@@ -21,7 +21,7 @@ from kopascore.plans.customers import (
 from kopascore.plans.modelling import label_lowest_value_cluster, segment
 from kopascore.session import cut_lineage, fresh_dir
 from kopascore.sources.files import write_csv_table
-from kopascore.sources.tables import RISK_LABELS, TRANSACTIONS, TYPED_COLUMNS, read_table, read_transactions
+from kopascore.sources.tables import LEGACY_TRANSACTIONS, RISK_LABELS, TRANSACTIONS, TYPED_COLUMNS, read_table, read_transactions
 
 MONEY_COLUMNS = ["Amount", "Value"]
 CATEGORIES = ["ProductCategory", "ChannelId"]
@@ -193,15 +193,24 @@ def prepared_matrix(enriched: DataFrame) -> DataFrame:
     ``enriched`` holds the raw columns and the customer statistics.  Medians,
     scaling and vocabularies are fitted on ``enriched`` itself.
     """
+    path = fresh_dir(enriched.sparkSession, "preprocessor")
     base = enriched.select("TransactionId", *NUMERIC_INPUTS, *CATEGORIES)
-    medians = prep.fit_medians(base, NUMERIC_INPUTS)
-    filled = prep.impute_constant(prep.impute_median(base, NUMERIC_INPUTS, medians), CATEGORIES)
-    kept = [c for c in NUMERIC_INPUTS if medians[c] is not None]
-    scaling = prep.fit_scaling(filled, kept)
-    vocab = prep.fit_vocabulary(filled, CATEGORIES)
-    scaled = [(F.col(c) - F.lit(scaling[c][0])) / F.lit(scaling[c][1]) for c in kept]
-    parts = [F.array(*scaled)] + [prep.one_hot_array(c, vocab[c], "double") for c in CATEGORIES]
-    return filled.select("TransactionId", F.concat(*parts).alias("features"))
+    prep.fit_preprocessor(base, NUMERIC_INPUTS, CATEGORIES, path)
+    return prep.apply_preprocessor(base, CATEGORIES, path).select("TransactionId", "features")
+
+
+def apply_fitted_preprocessor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The legacy feed as model-ready numbers, by a preprocessor fitted on the current feed.
+
+    The fitted values are written to ``<output>/preprocessor``, where any later
+    run can read and apply them.
+    """
+    path = os.path.join(output or fresh_dir(spark, "fitted-preprocessor"), "preprocessor")
+    columns = ["TransactionId", "CustomerId", *MONEY_COLUMNS, *CATEGORIES]
+    feeds = [read_transactions(spark, data_dir, name).select(*columns) for name in (TRANSACTIONS, LEGACY_TRANSACTIONS)]
+    current, legacy = (feat.attach_customer_stats(feed) for feed in feeds)
+    prep.fit_preprocessor(cut_lineage(current, "enriched"), NUMERIC_INPUTS, CATEGORIES, path)
+    return prep.apply_preprocessor(legacy, CATEGORIES, path).select("TransactionId", "features")
 
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +255,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.feature_importance(cut_lineage(candidates, "ranking-input"))
 
 
+def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched transactions with the cluster-derived label of their customer, written once."""
+    tx = _typed(spark, data_dir)
+    labels = label_lowest_value_cluster(segment(feat.rfm(tx))).select("CustomerId", "is_high_risk")
+    times = ["TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear"]
+    # Statistics and label join as one customer table.
+    customers = cut_lineage(feat.customer_stats(tx).join(labels, "CustomerId", "left"), "customers")
+    labelled = attach_by_key(feat.time_features(tx), customers, ["CustomerId"])
+    return cut_lineage(labelled.select(*TYPED_COLUMNS, *times, *feat.STATS, "is_high_risk"), "labelled")
+
+
 def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enriched, cluster-labelled transactions, written as a header CSV folder.
 
@@ -253,17 +273,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
     label, the preprocessed matrix and the label distribution.
     """
     out = output or fresh_dir(spark, "prepare-dataset")
-    tx = _typed(spark, data_dir)
-    segmented = segment(feat.rfm(tx))
-    labels = label_lowest_value_cluster(segmented).select("CustomerId", "is_high_risk")
-    enriched = cut_lineage(enrich(tx), "enriched")
-    labelled = attach_by_key(enriched, labels, ["CustomerId"])
-    labelled = labelled.select(
-        *TYPED_COLUMNS,
-        "TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear",
-        *feat.STATS,
-        "is_high_risk",
-    )
+    labelled = labelled_transactions(spark, data_dir)
     # The four outputs are independent jobs; submitting them from separate
     # driver threads lets Spark schedule their tasks side by side.
     outputs = [
