@@ -374,11 +374,11 @@ def varying_columns(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def approx_distinct(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """Per column: one-pass HyperLogLog estimate of distinct present values.
+def approx_distinct(df: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Per column: one-pass estimate of distinct present values by a theta sketch.
 
-    Small cardinalities are kept as exact coupon lists by the sketch, so they
-    come back exact; large ones carry a relative error near 0.4%.
+    The sketch keeps the hashes of up to 2 ** ``lg_entries`` values, so counts
+    up to that are exact; larger ones carry a relative error near 0.8%.
     """
     def sketch_input(c: str) -> Column:
         col = F.when(present(df, c), F.col(c))
@@ -387,12 +387,13 @@ def approx_distinct(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
             # Text of the value, with -0.0 folded into 0.0 as in comparisons.
             return F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
         if isinstance(t, StringType):
-            return col
+            # The sketch skips empty text.
+            return F.concat(F.lit("="), col)
         return col.cast("long")
 
     cols = df.columns
     agg = df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c), lg_config_k)).alias(f"_d{i}") for i, c in enumerate(cols)]
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(sketch_input(c), lg_entries)).alias(f"_d{i}") for i, c in enumerate(cols)]
     )
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct_approx")) for i, c in enumerate(cols)]

@@ -116,12 +116,8 @@ def contributions(df: DataFrame, model: LogisticModel, key: str = "CustomerId")
     return df.select(key, F.inline(F.array(*structs)))
 
 
-def model_report(model: LogisticModel) -> list[tuple]:
-    """Per predictor: standardisation, weight, weight per raw unit and odds ratio."""
-    import math
-
-    return [
-        (model.version_id, model.intercept, t.feature, t.mean, t.scale, t.weight,
-         t.weight / t.scale, math.exp(t.weight))
-        for t in model.ordered_terms()
-    ]
+def model_report(versions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per version and predictor: standardisation, weight, weight per raw unit and odds ratio."""
+    per_unit, odds = F.try_divide("weight", "scale").alias("weight_per_unit"), F.exp("weight").alias("odds_ratio")
+    parts = versions.select("version_id", "intercept").join(terms.distinct(), "version_id")
+    return parts.select("version_id", "intercept", "feature", "mean", "scale", "weight", per_unit, odds)

@@ -191,12 +191,9 @@ def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each production predictor's standardisation, weight, weight per unit and odds ratio."""
-    rows = scoring.model_report(production_model(spark, data_dir))
-    return spark.createDataFrame(
-        rows,
-        "version_id bigint, intercept double, feature string, mean double, scale double, weight double, "
-        "weight_per_unit double, odds_ratio double",
-    )
+    versions = read_table(spark, data_dir, MODEL_VERSIONS)
+    production = (F.col("model_name") == scoring.PRODUCTION_NAME) & (F.col("alias") == scoring.PRODUCTION_ALIAS)
+    return scoring.model_report(versions.where(production), read_table(spark, data_dir, MODEL_TERMS))
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,10 +252,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = rows.select("is_high_risk", F.inline(F.array(*per_version))).withColumn(
         "_flag", F.col("risk_score") > 0.5
     )
-    result = _evaluate(scored, ["version_id"])
-    return result.join(F.broadcast(versions.select("version_id", "model_name", "version", "alias")), "version_id").select(
-        "version_id", "model_name", "version", "alias", "roc_auc", "precision", "recall", "f1", "accuracy"
-    )
+    # Every version has a row, also where no customer has a label.
+    shares = ["precision", "recall", "f1"]
+    result = versions.select("version_id", "model_name", "version", "alias").join(_evaluate(scored, ["version_id"]), "version_id", "left")
+    return result.fillna(0.0, shares).select("version_id", "model_name", "version", "alias", "roc_auc", *shares, "accuracy")
 
 
 def validate_requests(spark: SparkSession, data_dir: str, rejects_output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kopascore.operators import profile
 from kopascore.plans import customers, ingest, modelling, preparation, profiling
 from kopascore.sources.tables import SCHEMAS
 
@@ -46,6 +47,19 @@ def test_approx_distinct_close_to_exact(spark, odd_dir):
             assert abs(r.n_distinct_approx - n) <= 0.05 * n, r.column_name
 
 
+def test_approx_distinct_is_exact_for_few_values(spark):
+    rows = [(f"v{i % 99}" if i % 7 else "", float(i % 90) if i % 5 else float("nan"), i % 100) for i in range(5000)]
+    got = {r.column_name: r.n_distinct_approx for r in profile.approx_distinct(spark.createDataFrame(rows, "a string, b double, c int")).collect()}
+    assert got == {"a": 100, "b": len({r[1] for r in rows if r[1] == r[1]}), "c": 100}
+
+
+def test_batches_without_a_number_rank_alike(spark, small_dir):
+    one = ingest.ingest_transactions(spark, small_dir).limit(1)
+    one = one.withColumns({"source": F.lit("a"), "BatchId": F.lit("other")})
+    both = one.unionByName(one.withColumns({"source": F.lit("b"), "BatchId": F.lit(None).cast("string")}))
+    assert ingest.latest_versions(both).first().source == "b"
+
+
 def test_ingest_reports_missing_input_and_bad_times(spark):
     folder = tempfile.mkdtemp(prefix="feeds-")
     with pytest.raises(FileNotFoundError, match="transactions"):

@@ -126,3 +126,14 @@ def test_model_report_rows(spark, small_dir, n):
     assert len(rows) == 5
     for r in rows:
         assert math.isclose(r.weight_per_unit, r.weight / r.scale) and math.isclose(r.odds_ratio, math.exp(r.weight))
+
+
+def test_versions_are_listed_without_labels(spark, small_dir, tmp_path):
+    from kopascore.plans.scoring import compare_model_versions
+
+    for name in ("transactions", "risk_labels", "model_versions", "model_terms"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (table.limit(0) if name == "risk_labels" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = compare_model_versions(spark, str(tmp_path)).collect()
+    assert len(rows) == table.select("version_id").distinct().count()
+    assert {(r.roc_auc, r.precision, r.recall, r.f1, r.accuracy) for r in rows} == {(None, 0.0, 0.0, 0.0, None)}
