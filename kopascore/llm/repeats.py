@@ -310,17 +310,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its bytes, how many of them repeat in strings of 400, in how many spans, and a digest of the others."""
+    """Per document: its bytes, how many of them repeat in strings of 400, in how many spans, and the others.
+
+    ``kept_sha256`` covers every byte that is left, ``text`` leaves out characters that lost a part.
+    """
     docs = read_corpus(spark, data_dir)
 
-    @pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    @pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         unpack, rows = ZstdDecompressor(), []
         for packed, found in zip(texts, spans):
             text, found = unpack.decompress(packed), [] if found is None else found
             kept = _kept(text, found)
-            rows.append((len(text), len(text) - len(kept), len(found), sha256(kept).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            rows.append((len(text), len(text) - len(kept), len(found), sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     own = docs.select("doc_id", row_key().alias("key"), packed(text_or_empty()).alias("packed"))
     return own.join(repeated_spans(docs), "key", "left").select("doc_id", digest("packed", "spans").alias("d")).select("doc_id", "d.*")
