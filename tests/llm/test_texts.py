@@ -111,7 +111,7 @@ def plain_repeats(rows, length=400):
             if seen[b[i : i + length]] > 1:
                 mask[i : i + length] = b"\1" * length
         kept = bytes(x for x, gone in zip(b, mask) if not gone)
-        out[doc_id] = (len(b), sum(mask), len([x for x in bytes(mask).split(b"\0") if x]), hashlib.sha256(kept).hexdigest())
+        out[doc_id] = (len(b), sum(mask), len([x for x in bytes(mask).split(b"\0") if x]), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
     return out
 
 
