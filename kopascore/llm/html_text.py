@@ -3,10 +3,11 @@
 A page's article fills a few root-to-leaf tag paths with long, punctuated text;
 menus and notices have many short texts on theirs.  Text length and
 punctuation per path, smoothed along the page and combined, tell them apart.
-An article or main element is the article; on pages without one it is the
-element that holds the paths above the threshold, with the headings right before
-it.  All of its text is taken, short paragraphs and headings included, but for
-elements that never hold an article's text.
+The best path decides on every page: if it lies in an article or main element,
+that element is the article; otherwise it is the innermost element around all
+paths above the threshold, with the headings right before it.  All of its text
+is taken, short paragraphs and headings included, but for elements that never
+hold an article's text.
 """
 
 from __future__ import annotations
@@ -147,19 +148,23 @@ def path_scores(blocks: list[tuple[Path, str, bool]]) -> dict[Path, float]:
     return {path: float(fused[at].mean()) for path, at in places.items()}
 
 
+def _within(path: Path, tag: str) -> bool:
+    return any(name.split(".")[0] == tag for name in path)
+
+
 def main_text(page: str) -> str:
     """The blocks of the page's article, one to a line; empty if it has none."""
     blocks = text_blocks(page)
-    if doubtful := {path for path, _, doubt in blocks if doubt}:
-        scores = path_scores(blocks)
-        if max(scores, key=scores.get) not in doubtful:
-            blocks = [b for b in blocks if not b[2]]
-    for mark in ("article", "main"):
-        if own := [text for path, text, _ in blocks if any(name.split(".")[0] == mark for name in path)]:
-            return "\n".join(own)
     if not blocks:
         return ""
     scores = path_scores(blocks)
+    best = max(scores, key=scores.get)
+    if any(doubt for _, _, doubt in blocks) and not any(doubt for path, _, doubt in blocks if path == best):
+        blocks = [b for b in blocks if not b[2]]
+        scores = path_scores(blocks)
+    for mark in ("article", "main"):
+        if _within(best, mark):
+            return "\n".join(text for path, text, _ in blocks if _within(path, mark))
     values = np.array(list(scores.values()))
     threshold = min(values.max(), values.std())
     # The innermost element around all paths that reach the threshold.
