@@ -20,10 +20,12 @@ and, for each extra measure ``m`` that is summed, ``m``, ``m_lt`` and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from kopascore.session import cut_lineage
 
@@ -53,6 +55,52 @@ def _bucket_index(df: DataFrame, key: str, edges: str, n_edges: int, out: str) -
     return df
 
 
+def value_buckets(
+    df: DataFrame, value: str, groups: Sequence[str] = (), measures: Sequence[str] = ()
+) -> tuple[DataFrame, list[dict]]:
+    """Distinct ``(groups, value)`` with counts and sums, each in a ``_bucket`` of its group, and the buckets' totals.
+
+    Higher buckets hold larger values.  The table is written once and not
+    sorted; the totals are at most ``N_BUCKETS`` for each group.
+    """
+    spark = df.sparkSession
+    groups = list(groups)
+    sums = ["cnt", *measures]
+    counts = cut_lineage(
+        df.groupBy(*groups, value).agg(
+            F.count(F.lit(1)).alias("cnt"), *[F.sum(m).alias(m) for m in measures]
+        )
+    )
+    group_fields = [counts.schema[g] for g in groups]
+    per_group = counts.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_distinct"), *[F.sum(s).alias(s) for s in sums]
+    ).collect()
+    largest = max((r["_distinct"] for r in per_group), default=0)
+    n_buckets = min(N_BUCKETS, -(-largest // ROWS_PER_BUCKET))
+    if n_buckets <= 1:
+        bucketed = counts.withColumn("_bucket", F.lit(0))
+        return bucketed, [{**r.asDict(), "_bucket": 0} for r in per_group]
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    key = F.col(value).cast("double")
+    edge_rows = counts.groupBy(*groups).agg(
+        F.percentile_approx(key, probs, EDGE_ACCURACY).alias("_edges")
+    ).collect()
+    edge_schema = StructType([*group_fields, StructField("_edges", ArrayType(DoubleType()))])
+    edges = spark.createDataFrame([tuple(r) for r in edge_rows], edge_schema)
+    if groups:
+        with_edges = counts.join(F.broadcast(edges), groups)
+    else:
+        with_edges = counts.crossJoin(F.broadcast(edges))
+    bucketed = _bucket_index(
+        with_edges.withColumn("_key", key), "_key", "_edges", n_buckets - 1, "_bucket"
+    ).drop("_edges", "_key")
+
+    totals = bucketed.groupBy(*groups, "_bucket").agg(
+        *[F.sum(s).alias(s) for s in sums]
+    ).collect()
+    return bucketed, [r.asDict() for r in totals]
+
+
 def value_ladder(
     df: DataFrame,
     value: str,
@@ -73,40 +121,9 @@ def value_ladder(
     spark = df.sparkSession
     groups = list(groups)
     sums = ["cnt", *measures]
-    counts = cut_lineage(
-        df.groupBy(*groups, value).agg(
-            F.count(F.lit(1)).alias("cnt"), *[F.sum(m).alias(m) for m in measures]
-        )
-    )
-    group_fields = [counts.schema[g] for g in groups]
-    per_group = counts.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_distinct"), *[F.sum(s).alias(s) for s in sums]
-    ).collect()
-    largest = max((r["_distinct"] for r in per_group), default=0)
-    n_buckets = min(N_BUCKETS, -(-largest // ROWS_PER_BUCKET))
-    if n_buckets <= 1:
-        bucketed = counts.withColumn("_bucket", F.lit(0))
-        total_rows = [{**r.asDict(), "_bucket": 0} for r in per_group]
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        key = F.col(value).cast("double")
-        edge_rows = counts.groupBy(*groups).agg(
-            F.percentile_approx(key, probs, EDGE_ACCURACY).alias("_edges")
-        ).collect()
-        edge_schema = StructType([*group_fields, StructField("_edges", ArrayType(DoubleType()))])
-        edges = spark.createDataFrame([tuple(r) for r in edge_rows], edge_schema)
-        if groups:
-            with_edges = counts.join(F.broadcast(edges), groups)
-        else:
-            with_edges = counts.crossJoin(F.broadcast(edges))
-        bucketed = _bucket_index(
-            with_edges.withColumn("_key", key), "_key", "_edges", n_buckets - 1, "_bucket"
-        ).drop("_edges", "_key")
-
-        # Per-bucket totals are small; their running offsets are summed on the driver.
-        total_rows = bucketed.groupBy(*groups, "_bucket").agg(
-            *[F.sum(s).alias(s) for s in sums]
-        ).collect()
+    bucketed, total_rows = value_buckets(df, value, groups, measures)
+    group_fields = [bucketed.schema[g] for g in groups]
+    # Per-bucket totals are small; their running offsets are summed on the driver.
     running: dict[tuple, list] = {}
     group_total: dict[tuple, list] = {}
     offset_rows = []
@@ -118,7 +135,7 @@ def value_ladder(
     for g, acc in running.items():
         group_total[g] = acc
     offset_rows = [(*row, *group_total[tuple(row[: len(groups)])]) for row in offset_rows]
-    sum_types = [counts.schema[s].dataType for s in sums]
+    sum_types = [bucketed.schema[s].dataType for s in sums]
     offset_schema = StructType(
         [
             *group_fields,
@@ -182,6 +199,35 @@ def add_fractional_rank(df: DataFrame, value: str, out: str, groups: Sequence[st
     return attach_by_key(df, ranks, [*groups, value])
 
 
+def values_at_ranks(
+    df: DataFrame, value: str, ranks: Callable[[int], Iterable[int]], groups: Sequence[str] = ()
+) -> tuple[DataFrame, dict[tuple, int]]:
+    """The values at some places of each group's sorted order: ``(groups..., rank, value)``, and the groups' row counts.
+
+    ``ranks`` gives the wanted places, from 0, for a number of rows.  Counts
+    per bucket of values tell which buckets hold them; only those are sorted.
+    """
+    groups = list(groups)
+    bucketed, totals = value_buckets(df, value, groups)
+    sizes: dict[tuple, int] = {}
+    ranges = []
+    for t in sorted(totals, key=itemgetter("_bucket")):
+        group = tuple(t[g] for g in groups)
+        start = sizes.get(group, 0)
+        sizes[group] = start + (t["cnt"] or 0)
+        ranges.append((group, t["_bucket"], start, sizes[group]))
+    wanted = {group: sorted(set(ranks(n))) for group, n in sizes.items()}
+    places = [(*group, bucket, start, [r for r in wanted[group] if start <= r < stop]) for group, bucket, start, stop in ranges]
+    places = [place for place in places if place[-1]]
+    fields = [StructField("_bucket", IntegerType()), StructField("_start", LongType()), StructField("_ranks", ArrayType(LongType()))]
+    places = df.sparkSession.createDataFrame(places, StructType([*(bucketed.schema[g] for g in groups), *fields]))
+    held = bucketed.join(F.broadcast(places), [*groups, "_bucket"])
+    so_far = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    held = held.withColumn("_stop", F.col("_start") + F.sum("cnt").over(so_far))
+    here = F.filter("_ranks", lambda r: (r < F.col("_stop")) & (r >= F.col("_stop") - F.col("cnt")))
+    return held.select(*groups, F.explode(here).alias("rank"), value), sizes
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -193,30 +239,19 @@ def exact_quantiles(
     Quantile p is interpolated at position p x (n - 1) of the sorted values.
     Returns one row per ``(groups, p)`` with column ``quantile`` (double).
     """
-    spark = df.sparkSession
-    lad = value_ladder(df.where(F.col(value).isNotNull()).select(*groups, value), value, groups)
-    targets = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    pos = F.col("p") * (F.col("n") - 1)
-    x = (
-        lad.crossJoin(F.broadcast(targets))
-        .withColumn("_pos", pos)
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
-        .where((F.col("cum_lt") <= F.col("_hi")) & (F.col("_lo") < F.col("cum_lt") + F.col("cnt")))
-    )
+    groups = list(groups)
 
-    def holds(rank: str) -> Column:
-        return (F.col("cum_lt") <= F.col(rank)) & (F.col(rank) < F.col("cum_lt") + F.col("cnt"))
+    def around(n: int) -> list[int]:
+        return [side(p * (n - 1)) for p in probs for side in (math.floor, math.ceil)]
 
+    found, sizes = values_at_ranks(df.where(F.col(value).isNotNull()).select(*groups, value), value, around, groups)
+    asked = [(*group, float(p), p * (n - 1)) for group, n in sizes.items() for p in probs]
+    fields = [StructField("p", DoubleType()), StructField("_pos", DoubleType())]
+    asked = df.sparkSession.createDataFrame(asked, StructType([*(found.schema[g] for g in groups), *fields]))
+    # At most two values for each quantile asked for.
+    low, high = F.floor("_pos"), F.ceil("_pos")
+    pairs = asked.withColumn("rank", F.explode(F.array_distinct(F.array(low, high)))).join(F.broadcast(found), [*groups, "rank"])
     v = F.col(value).cast("double")
-    picked = x.groupBy(*groups, "p").agg(
-        F.min(F.when(holds("_lo"), v)).alias("_vlo"),
-        F.min(F.when(holds("_hi"), v)).alias("_vhi"),
-        F.first("_pos").alias("_pos"),
-        F.first("_lo").alias("_lo"),
-    )
-    frac = F.col("_pos") - F.col("_lo")
-    q = F.when(frac == 0, F.col("_vlo")).otherwise(
-        F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
-    )
-    return picked.select(*groups, "p", q.alias("quantile"))
+    ends = pairs.groupBy(*groups, "p", "_pos").agg(F.min(v).alias("_vlo"), F.max(v).alias("_vhi"))
+    between = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - low)
+    return ends.select(*groups, "p", F.when(F.col("_pos") == low, F.col("_vlo")).otherwise(between).alias("quantile"))

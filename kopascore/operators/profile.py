@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
@@ -110,7 +112,6 @@ def profile(df: DataFrame) -> DataFrame:
     counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.when(present(df, c), 1)).alias(f"_p{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.when(present(df, c), F.col(c))).alias(f"_d{i}") for i, c in enumerate(cols)],
     )
     rows = F.array(
         *[
@@ -121,12 +122,15 @@ def profile(df: DataFrame) -> DataFrame:
                 F.col("_rows").alias("n_rows"),
                 F.col(f"_p{i}").alias("non_null"),
                 (F.col("_rows") - F.col(f"_p{i}")).alias("missing"),
-                F.col(f"_d{i}").alias("n_distinct"),
             )
             for i, c in enumerate(cols)
         ]
     )
-    base = counts.select(F.inline(rows))
+    # One aggregate for each column reads that column alone; all in one would copy every row once a column.
+    distinct = [
+        df.where(present(df, c)).agg(F.lit(c).alias("column_name"), F.count_distinct(F.col(c)).alias("n_distinct")) for c in cols
+    ]
+    base = counts.select(F.inline(rows)).join(F.broadcast(reduce(DataFrame.unionByName, distinct)), "column_name")
     stats = numeric_summary(df, numeric).select(
         "column_name",
         "mean",
@@ -216,51 +220,64 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
 # Beyond this many bandwidths a Gaussian kernel term underflows to exactly 0.0
 # in double precision (exp(-x) is 0 for x > 745.2, i.e. |u| > 38.6).
 KERNEL_REACH = 40.0
+# Cells for each bandwidth, and terms of the series around a cell's centre.
+CELLS_PER_BANDWIDTH = 8
+SERIES_TERMS = 28
 
 
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density at evenly spaced points over each column's range.
 
     Bandwidth is the sample deviation times n^(-1/5).  ``curve`` rescales the
-    density to the counts of a ``bins``-bin histogram.  Values are first
-    reduced to distinct values with counts; each then meets only the grid
-    points within ``KERNEL_REACH`` bandwidths, the only ones its kernel
-    reaches in double precision, so the sums are the same as over all points.
+    density to the counts of a ``bins``-bin histogram.
+
+    Values are grouped in cells of an eighth of a bandwidth.  For a value s and
+    a point t bandwidths from its cell's centre, the kernel exp(-(t - s)^2 / 2)
+    is exp(-t^2 / 2) exp(-s^2 / 2) exp(s t), and exp(s t) is the series of
+    (s t)^k / k!.  So a cell needs only its sums of exp(-s^2 / 2) s^k / k!, and
+    work after that pass grows with the occupied cells instead of the values.
+    As |s| <= 1/16 and |t| <= 40 + 1/16, |s t| < 2.51, and what 28 terms leave
+    out is below 2.51^28 / 28! x exp(2 x 2.51) < 1e-16 of the kernel's value.
     """
     spark = df.sparkSession
     long = long_values(df, columns)
-    weights = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_k"))
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
         F.stddev_samp("v").alias("sd"),
     ).withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    reach = F.lit(KERNEL_REACH) * F.col("h")
-    spread = F.col("hi") > F.col("lo")
-    first = F.when(spread, F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("lo")) / step))).otherwise(0)
-    last = F.when(spread, F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("lo")) / step))).otherwise(
-        points - 1
+    # Each cell's number counts from the smallest value.
+    away = (F.col("v") - F.col("lo")) / F.col("h")
+    placed = long.join(F.broadcast(stats), "column_name").where(F.col("h") > 0).select(
+        "column_name", F.floor(away * CELLS_PER_BANDWIDTH).alias("cell"), away.alias("away")
     )
-    near = (
-        weights.join(F.broadcast(stats), "column_name")
-        .where(F.col("h") > 0)
-        .withColumn("_first", first.cast("int"))
-        .withColumn("_last", last.cast("int"))
-        .where(F.col("_first") <= F.col("_last"))
-        .select("column_name", "v", "_k", "h", "lo", "hi", F.explode(F.sequence("_first", "_last")).alias("point"))
-        .withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
-    )
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
-    u = (F.col("x") - F.col("v")) / F.col("h")
-    kern = F.col("_k") * F.exp(-(u * u) / 2.0) * F.lit(norm) / F.col("h")
-    sums = near.groupBy("column_name", "point").agg(F.sum(kern).alias("_s"))
+    s = F.col("away") - (F.col("cell") + 0.5) / CELLS_PER_BANDWIDTH
+    placed = placed.select("column_name", "cell", s.alias("s"), F.exp(-s * s / 2).alias("w"))
+    powers = accumulate(repeat(F.col("s"), SERIES_TERMS - 1), Column.__mul__, initial=F.col("w"))
+    cells = placed.groupBy("column_name", "cell").agg(*(F.sum(p).alias(f"m{k}") for k, p in enumerate(powers)))
+
+    # Each cell meets the points within reach; points are ``step`` bandwidths apart.
+    step = (F.col("hi") - F.col("lo")) / F.col("h") / (points - 1)
+    cells = cells.join(F.broadcast(stats), "column_name").withColumn("step", step)
+    cells = cells.withColumn("centre", (F.col("cell") + 0.5) / CELLS_PER_BANDWIDTH)
+    first = F.greatest(F.lit(0), F.ceil((F.col("centre") - KERNEL_REACH) / F.col("step")))
+    last = F.least(F.lit(points - 1), F.floor((F.col("centre") + KERNEL_REACH) / F.col("step")))
+    near = cells.withColumns({"first": first.cast("int"), "last": last.cast("int")}).where("first <= last")
+    near = near.withColumn("point", F.explode(F.sequence("first", "last")))
+    near = near.withColumn("t", F.col("point") * F.col("step") - F.col("centre"))
+    series = F.lit(0.0)
+    for k in reversed(range(SERIES_TERMS)):
+        series = series * F.col("t") / (k + 1) + F.col(f"m{k}")
+    near = near.select("column_name", "point", (series * F.exp(-F.col("t") * F.col("t") / 2)).alias("kernels"))
+    found = near.groupBy("column_name", "point").agg(F.sum("kernels").alias("kernels"))
+
     grid = stats.crossJoin(spark.range(points).select(F.col("id").cast("int").alias("point"))).withColumn(
         "x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
     )
-    dens = grid.join(sums, ["column_name", "point"], "left")
-    density = F.when(F.col("h") > 0, F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("n"))
+    dens = grid.join(found, ["column_name", "point"], "left")
+    scale = F.lit(math.sqrt(2.0 * math.pi)) * F.col("h") * F.col("n")
+    density = F.when(F.col("h") > 0, F.coalesce(F.col("kernels"), F.lit(0.0)) / scale)
     return dens.select(
         "column_name",
         "point",
