@@ -199,15 +199,10 @@ def add_fractional_rank(df: DataFrame, value: str, out: str, groups: Sequence[st
     return attach_by_key(df, ranks, [*groups, value])
 
 
-def values_at_ranks(
+def buckets_with_ranks(
     df: DataFrame, value: str, ranks: Callable[[int], Iterable[int]], groups: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[tuple, int]]:
-    """The values at some places of each group's sorted order: ``(groups..., rank, value)``, and the groups' row counts.
-
-    ``ranks`` gives the wanted places, from 0, for a number of rows.  Counts
-    per bucket of values tell which buckets hold them; only those are sorted.
-    """
-    groups = list(groups)
+    """The distinct values of those buckets that hold wanted places, with ``_start`` and ``_ranks``, and the groups' row counts."""
     bucketed, totals = value_buckets(df, value, groups)
     sizes: dict[tuple, int] = {}
     ranges = []
@@ -221,7 +216,19 @@ def values_at_ranks(
     places = [place for place in places if place[-1]]
     fields = [StructField("_bucket", IntegerType()), StructField("_start", LongType()), StructField("_ranks", ArrayType(LongType()))]
     places = df.sparkSession.createDataFrame(places, StructType([*(bucketed.schema[g] for g in groups), *fields]))
-    held = bucketed.join(F.broadcast(places), [*groups, "_bucket"])
+    return bucketed.join(F.broadcast(places), [*groups, "_bucket"]), sizes
+
+
+def values_at_ranks(
+    df: DataFrame, value: str, ranks: Callable[[int], Iterable[int]], groups: Sequence[str] = ()
+) -> tuple[DataFrame, dict[tuple, int]]:
+    """The values at some places of each group's sorted order: ``(groups..., rank, value)``, and the groups' row counts.
+
+    ``ranks`` gives the wanted places, from 0, for a number of rows.  Counts
+    per bucket of values tell which buckets hold them; only those are sorted.
+    """
+    groups = list(groups)
+    held, sizes = buckets_with_ranks(df, value, ranks, groups)
     so_far = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     held = held.withColumn("_stop", F.col("_start") + F.sum("cnt").over(so_far))
     here = F.filter("_ranks", lambda r: (r < F.col("_stop")) & (r >= F.col("_stop") - F.col("cnt")))

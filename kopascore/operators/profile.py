@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
@@ -254,8 +253,8 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, bin
     )
     s = F.col("away") - (F.col("cell") + 0.5) / CELLS_PER_BANDWIDTH
     placed = placed.select("column_name", "cell", s.alias("s"), F.exp(-s * s / 2).alias("w"))
-    powers = accumulate(repeat(F.col("s"), SERIES_TERMS - 1), Column.__mul__, initial=F.col("w"))
-    cells = placed.groupBy("column_name", "cell").agg(*(F.sum(p).alias(f"m{k}") for k, p in enumerate(powers)))
+    sums = [F.sum(F.col("w") * F.pow("s", F.lit(float(k)))).alias(f"m{k}") for k in range(SERIES_TERMS)]
+    cells = placed.groupBy("column_name", "cell").agg(*sums)
 
     # Each cell meets the points within reach; points are ``step`` bandwidths apart.
     step = (F.col("hi") - F.col("lo")) / F.col("h") / (points - 1)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from kopascore.functions.ordering import value_ladder
+from kopascore.functions.timeparse import elapsed_days
 from kopascore.operators import history, scoring
 from kopascore.operators.features import FEATURES
 from kopascore.session import cut_lineage, fresh_dir
 from kopascore.sources.tables import LOAN_OUTCOMES, MODEL_TERMS, MODEL_VERSIONS, read_table, read_transactions
+from kopascore.streaming.requests import score_request_stream
 
 
 def _micros(time: str) -> Column:
@@ -17,11 +19,15 @@ def _micros(time: str) -> Column:
     return (history.hour_of(time).cast("long") * 60 + F.minute(time)) * 60_000_000 + second
 
 
+def latest_reports(loans: DataFrame) -> DataFrame:
+    """One row per loan, as last reported."""
+    report = F.struct(*(c for c in loans.columns if c != "loan_id"))
+    return loans.groupBy("loan_id").agg(F.max_by(report, "reported_at").alias("r")).select("loan_id", "r.*")
+
+
 def final_outcomes(loans: DataFrame) -> DataFrame:
     """One row per loan, as last reported; without loans that lack the customer or are still open."""
-    report = F.struct(*(c for c in loans.columns if c != "loan_id"))
-    latest = loans.groupBy("loan_id").agg(F.max_by(report, "reported_at").alias("r")).select("loan_id", "r.*")
-    return latest.where("CustomerId is not null and defaulted is not null")
+    return latest_reports(loans).where("CustomerId is not null and defaulted is not null")
 
 
 def split_by_time(loans: DataFrame) -> DataFrame:
@@ -113,3 +119,59 @@ def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moves = bands.withColumn("from_band", F.lag("to_band", 1, "NEW").over(customer))
     return moves.groupBy("month", "from_band", "to_band").agg(F.count(F.lit(1)).alias("n_customers"))
+
+
+def default_shares(loans: DataFrame) -> DataFrame:
+    """Per month of grant and age in days, the share of loans defaulted by that age.
+
+    ``loans`` has reports on loans.  An open loan counts among those at risk up
+    to its age at the latest report of the table, so that young months compare
+    fairly with old ones.
+    """
+    until = loans.agg(F.max("reported_at").alias("until"))
+    ended = latest_reports(loans).crossJoin(F.broadcast(until))
+    ended = ended.withColumn("end", F.when(F.col("defaulted").isNull(), F.col("until")).otherwise(F.col("observed_at")))
+    month = F.trunc(F.col("granted_at").cast("date"), "month")
+    ages = ended.where("end >= granted_at").groupBy(month.alias("month"), elapsed_days(F.col("granted_at"), F.col("end")).alias("age")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("defaulted") == 1).alias("n_defaults"),
+        F.count_if(F.col("defaulted") == 0).alias("n_repaid"),
+    )
+    # One row for each day of age at most, however many loans a month has.
+    by_age = Window.partitionBy("month").orderBy("age")
+    older = Window.partitionBy("month").orderBy(F.desc("age"))
+    closed = ages.withColumn("n_at_risk", F.sum("n").over(older)).where("n_defaults + n_repaid > 0")
+    stays = F.product(1 - (F.col("n_defaults") + F.col("n_repaid")) / F.col("n_at_risk"))
+    before = F.coalesce(stays.over(by_age.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    closed = closed.withColumn("part", before * F.col("n_defaults") / F.col("n_at_risk"))
+    return closed.select("month", "age", "n_at_risk", "n_defaults", "n_repaid", F.sum("part").over(by_age).alias("default_share"))
+
+
+def default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans defaulted by age, per month of grant."""
+    return default_shares(read_table(spark, data_dir, LOAN_OUTCOMES))
+
+
+def with_last_score(loans: DataFrame, scores: DataFrame) -> DataFrame:
+    """``loans`` with the last of the customer's ``scores`` received by the time of the grant, null where there is none.
+
+    Of scores received at one time the highest request_id counts.
+    """
+    score = F.struct("received_at", "request_id", "risk_score", "is_high_risk").alias("score")
+    rows = scores.where(F.col("CustomerId").isNotNull()).select("CustomerId", F.col("received_at").alias("at"), score)
+    asked = loans.where(F.col("CustomerId").isNotNull()).select("CustomerId", F.col("granted_at").alias("at"), F.struct(*loans.columns).alias("loan"))
+    both = rows.unionByName(asked, allowMissingColumns=True).withColumn("hour", history.hour_of("at"))
+    # A busy customer's rows are ordered within each hour; hours then pass their last score on.
+    inside = Window.partitionBy("CustomerId", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("same_hour", F.max("score").over(inside)).where("loan is not null")
+    before = Window.partitionBy("CustomerId").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = both.groupBy("CustomerId", "hour").agg(F.max("score").alias("score"))
+    hours = hours.select("CustomerId", "hour", F.max("score").over(before).alias("earlier"))
+    found = found.join(hours, ["CustomerId", "hour"]).withColumn("last", F.coalesce("same_hour", "earlier"))
+    return found.select("loan.*", "last.request_id", "last.received_at", "last.risk_score", "last.is_high_risk")
+
+
+def served_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan with the last score served for its customer before the grant, to audit the decisions given."""
+    loans = latest_reports(read_table(spark, data_dir, LOAN_OUTCOMES)).select("loan_id", "CustomerId", "granted_at", "defaulted")
+    return with_last_score(loans, score_request_stream(spark, data_dir))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kopascore.functions import ordering
 
@@ -42,3 +43,13 @@ def test_bucketed_ladder_matches_brute_force(spark, monkeypatch, rows_per_bucket
         values = np.array([v for gg, v in rows if gg == g])
         for p in probs:
             assert abs(q[(g, p)] - np.quantile(values, p)) < 1e-9
+
+
+def test_only_buckets_with_wanted_ranks_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 10)
+    df = spark.range(1000).select(F.col("id").cast("double").alias("v"))
+    found, sizes = ordering.values_at_ranks(df, "v", lambda n: [0, n // 2])
+    assert sizes == {(): 1000} and {r["rank"]: r["v"] for r in found.collect()} == {0: 0.0, 500: 500.0}
+    places = ordering.buckets_with_ranks(df, "v", lambda n: [0, n // 2])[0]
+    assert 0 < places.count() <= 40
+    assert ordering.exact_quantiles(df.limit(0), "v", [0.5]).collect() == []

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kopascore.operators import features, history, scoring
 from kopascore.operators.features import FEATURES
 from kopascore.plans.outcomes import (
-    _production_model, backtest_production_model, final_outcomes, point_in_time_training_set, risk_band_migration, split_by_time,
+    _production_model, backtest_production_model, default_curves, default_shares, final_outcomes, latest_reports, point_in_time_training_set,
+    risk_band_migration, served_score_outcomes, split_by_time, with_last_score,
 )
 from kopascore.sources.tables import LOAN_OUTCOMES, MODEL_TERMS, MODEL_VERSIONS, TRANSACTIONS, read_table, read_transactions
 
@@ -103,3 +104,44 @@ def test_no_transactions(spark, small_dir, tmp_path):
         (table.limit(0) if name == TRANSACTIONS else table).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (point_in_time_training_set, backtest_production_model, risk_band_migration):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_default_shares_count_open_loans(spark):
+    """Four loans of one month: defaulted after 10 days, repaid after 20, defaulted after 30, and one open for 25."""
+    def day(n):
+        return datetime(2025, 1, 1) + timedelta(days=n)
+
+    rows = [(1, None, day(0), 1, day(10), day(11)), (2, "x", day(0), 0, day(20), day(21)), (3, "x", day(0), 1, day(30), day(30)),
+            (4, "x", day(5), None, None, day(6)), (4, "x", day(5), None, None, day(6)), (5, "x", day(9), 1, day(8), day(9)), (6, "x", day(9), 0, None, day(9))]
+    loans = spark.createDataFrame(rows, "loan_id long, CustomerId string, granted_at timestamp_ntz, defaulted int, observed_at timestamp_ntz, reported_at timestamp_ntz")
+    found = [tuple(r)[1:] for r in default_shares(loans).orderBy("age").collect()]
+    shares = [1 / 4, 1 / 4, 1 / 4 + 3 / 4 * 2 / 3]
+    assert found == [(10, 4, 1, 0, pytest.approx(shares[0])), (20, 3, 0, 1, pytest.approx(shares[1])), (30, 1, 1, 0, pytest.approx(shares[2]))]
+    assert default_shares(loans.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_curves_without_open_loans_end_at_the_default_rate(spark, folder, request):
+    loans = read_table(spark, request.getfixturevalue(folder), LOAN_OUTCOMES)
+    closed = latest_reports(loans).where("defaulted is not null and observed_at >= granted_at")
+    rates = {r["m"]: r["rate"] for r in closed.groupBy(F.expr("trunc(cast(granted_at as date), 'month')").alias("m")).agg(F.avg("defaulted").alias("rate")).collect()}
+    last = default_shares(closed).groupBy("month").agg(F.max_by("default_share", "age").alias("share")).collect()
+    assert {r["month"]: r["share"] for r in last} == {m: pytest.approx(rate) for m, rate in rates.items()}
+    assert default_curves(spark, request.getfixturevalue(folder)).count() > 0
+
+
+def test_loans_get_the_last_score_before_the_grant(spark):
+    times = [NOON - timedelta(days=3), NOON - timedelta(minutes=9), NOON, NOON, NOON + timedelta(seconds=1)]
+    scores = [(i, t, "a", i / 10, False) for i, t in enumerate(times)] + [(9, NOON, "A", 0.9, True), (8, NOON, None, 0.9, True)]
+    scores = spark.createDataFrame(scores, "request_id long, received_at timestamp_ntz, CustomerId string, risk_score double, is_high_risk boolean")
+    asked = [("a", NOON), ("a", NOON - timedelta(hours=5)), ("a", NOON - timedelta(days=9)), ("A ", NOON), (None, NOON), ("a", NOON + timedelta(days=1))]
+    loans = spark.createDataFrame([(i, c, t, None) for i, (c, t) in enumerate(asked)], "loan_id long, CustomerId string, granted_at timestamp_ntz, defaulted int")
+    found = {r["loan_id"]: r["request_id"] for r in with_last_score(loans, scores).collect()}
+    assert found == {0: 3, 1: 0, 2: None, 3: None, 5: 4}
+
+
+def test_every_loan_with_a_customer_has_one_row(spark, odd_dir):
+    rows = served_score_outcomes(spark, odd_dir).collect()
+    loans = latest_reports(read_table(spark, odd_dir, LOAN_OUTCOMES)).where("CustomerId is not null")
+    assert sorted(r["loan_id"] for r in rows) == sorted(r["loan_id"] for r in loans.collect())
+    assert all(r["received_at"] <= r["granted_at"] for r in rows if r["request_id"] is not None)
