@@ -213,7 +213,8 @@ def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.where(complete)
 
 
-def _evaluate(scored: DataFrame, groups: list[str]) -> DataFrame:
+def evaluate(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group: rows, positives, AUC and threshold metrics of ``risk_score`` and ``_flag`` against ``is_high_risk``."""
     auc = metrics.roc_auc(scored, "risk_score", "is_high_risk", groups)
     cls = metrics.classification_metrics(scored, "_flag", "is_high_risk", groups)
     counts = scored.groupBy(*groups).agg(
@@ -230,7 +231,7 @@ def evaluate_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(labelled_customers(spark, data_dir), "labelled")
     p = scoring.probability(scoring.margin(model))
     scored = rows.select("is_high_risk", p.alias("risk_score")).withColumn("_flag", F.col("risk_score") > 0.5)
-    return _evaluate(scored, []).select(
+    return evaluate(scored, []).select(
         "n_customers", "n_positive", "roc_auc", "precision", "recall", "f1", "accuracy"
     )
 
@@ -254,7 +255,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Every version has a row, also where no customer has a label.
     shares = ["precision", "recall", "f1"]
-    result = versions.select("version_id", "model_name", "version", "alias").join(_evaluate(scored, ["version_id"]), "version_id", "left")
+    result = versions.select("version_id", "model_name", "version", "alias").join(evaluate(scored, ["version_id"]), "version_id", "left")
     return result.fillna(0.0, shares).select("version_id", "model_name", "version", "alias", "roc_auc", *shares, "accuracy")
 
 
