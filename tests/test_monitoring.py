@@ -6,10 +6,14 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from kopascore.operators.features import FEATURES
 from kopascore.plans.customers import customer_features
-from kopascore.plans.monitoring import label_conflicts, monthly_customer_activity
+from kopascore.plans.monitoring import label_conflicts, monthly_customer_activity, predictor_drift, request_drift
+from kopascore.plans.scoring import validated_requests
 from kopascore.sources.tables import SCHEMAS, START_TIME
 
 
@@ -41,3 +45,31 @@ def test_label_conflicts(spark):
     (found,) = label_conflicts(spark, folder).collect()
     assert (found.CustomerId, found.n_decisions) == ("a", 3)
     assert [tuple(d) for d in found.decisions] == [(day(1), "z", None), (day(2), "x", 0), (day(2), "y", 1)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_request_drift_matches_plain_counts(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    base = customer_features(spark, folder).collect()
+    sent = validated_requests(spark, folder).where("accepted").collect()
+    expected = {}
+    for feature in FEATURES:
+        known = np.array([r[feature] for r in base if r[feature] is not None], float)
+        edges = np.unique(np.quantile(known, [0, 0.2, 0.4, 0.6, 0.8, 1]))
+        if len(edges) < 2:
+            continue
+        counts = lambda values: np.bincount(np.searchsorted(edges[1:-1], values), minlength=len(edges) - 1)
+        customers = counts(known)
+        for month in {r["received_at"].date().replace(day=1) for r in sent}:
+            own = counts([r[feature] for r in sent if r["received_at"].date().replace(day=1) == month])
+            r, c = ((n + 0.5) / (n + 0.5).sum() for n in (own, customers))
+            psi = ((r - c) * np.log(r / c)).sum()
+            expected |= {(month, feature, i): (own[i], customers[i], pytest.approx(psi)) for i in range(len(own))}
+    found = request_drift(spark, folder).collect()
+    assert {(r["month"], r["feature"], r["bin"]): (r["n_requests"], r["n_customers"], r["psi"]) for r in found} == expected
+    assert len(found) == len(expected) > 0
+
+
+def test_request_drift_without_customers(spark):
+    rows = spark.createDataFrame([(date(2025, 6, 1), 1.0, 1.0, 1.0, 1.0, 1.0)], ["month", *FEATURES])
+    assert predictor_drift(rows, rows.limit(0)).collect() == predictor_drift(rows.limit(0), rows).collect() == []
