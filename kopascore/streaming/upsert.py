@@ -1,12 +1,13 @@
 """A stored customer feature table kept current by merging arriving batches.
 
 Each batch of transactions is reduced to mergeable per-customer state
-(count, exact decimal sum, sum of squared deviations, latest event time),
-then merged into the stored state with a full outer join on the customer
-key: counts and sums add, squared deviations combine with the parallel
-variance formula.  The merged state is written as a new version folder, and
-only then is the batch recorded as done, so a crash leaves either the old or
-the new version and a restart re-merges exactly the unrecorded batches.
+(count, exact decimal sum, sum of squared deviations, latest event time).
+The stored state is cut into key buckets, and a batch rewrites only the
+buckets of its own customers: counts and sums add, squared deviations combine
+with the parallel variance formula.  Rewritten buckets go to a new folder, and
+only then is the batch recorded as done, in one row that names the current
+folder of every bucket.  So a crash leaves the table as it was before or after
+the batch, and a restart re-merges exactly the unrecorded batches.
 Batches come from Structured Streaming, whose offset log says which files
 each batch holds.  The NULL customer is kept as a state row: it forms no
 customer, but its events move the snapshot from which ``RecencyDays`` is
@@ -16,6 +17,8 @@ measured when the table is read.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -23,11 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from kopascore.functions.cleaning import MONEY, exact_money, inexact_money, nan_to_null
 from kopascore.functions.timeparse import elapsed_days, plus_one_day
 from kopascore.operators.features import FEATURES
-from kopascore.session import fresh_dir
+from kopascore.session import cut_lineage, fresh_dir
 from kopascore.sources.tables import TRANSACTIONS, typed_transactions
 from kopascore.streaming.files import read_table_stream
 
 KEY = "CustomerId"
+# Buckets of a new store; an existing one keeps its own number.
+BUCKETS = 256
 STATE_SCHEMA = f"{KEY} string, n bigint, total decimal(38,6), rest double, m2 double, last timestamp_ntz"
 
 
@@ -71,48 +76,55 @@ def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _progress(spark: SparkSession, store: str) -> dict:
-    """Latest recorded batch and its state version, from the commit table."""
+def _progress(spark: SparkSession, store: str) -> tuple[int, list[str | None]]:
+    """The latest recorded batch and the folder that holds each bucket, from the commit table."""
     try:
         row = spark.read.parquet(os.path.join(store, "_commits")).orderBy(F.desc("batch")).first()
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return {"batch": -1, "version": None}
-        raise
-    return {"batch": row["batch"], "version": row["version"]} if row else {"batch": -1, "version": None}
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        row = None
+    return (row["batch"], row["folders"]) if row else (-1, [None] * BUCKETS)
 
 
-def _record(spark: SparkSession, store: str, batch_id: int, version: str) -> None:
-    """Append the batch's commit row; Spark's commit protocol makes it appear atomically."""
-    spark.createDataFrame([(batch_id, version)], "batch bigint, version string").write.mode("append").parquet(
-        os.path.join(store, "_commits")
-    )
+def _record(spark: SparkSession, store: str, batch_id: int, folders: list[str | None]) -> None:
+    """Append the batch's commit row; as a single file, it appears at once or not at all."""
+    row = spark.createDataFrame([(batch_id, folders)], "batch bigint, folders array<string>")
+    row.coalesce(1).write.mode("append").parquet(os.path.join(store, "_commits"))
+
+
+def _read_buckets(spark: SparkSession, store: str, folders: list[str | None], buckets: Iterable[int]) -> DataFrame:
+    """The stored state of some buckets."""
+    paths = [os.path.join(store, folders[b], f"bucket={b}") for b in buckets if folders[b]]
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def merge_batch(store: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw transactions into the state stored in ``store``.
 
-    Skips a batch already recorded, so replays are harmless.
+    Skips a batch already recorded, so replays are harmless.  Buckets without
+    a customer of the batch are neither read nor written.
     """
     spark = batch.sparkSession
-    done = _progress(spark, store)
-    if batch_id <= done["batch"]:
+    done, folders = _progress(spark, store)
+    if batch_id <= done:
         return
-    state = batch_state(typed_transactions(batch))
-    if done["version"] is not None:
-        state = merge_states(spark.read.parquet(os.path.join(store, done["version"])), state)
-    version = f"v{batch_id:012d}"
-    state.write.mode("overwrite").parquet(os.path.join(store, version))
-    _record(spark, store, batch_id, version)
+    bucket = F.pmod(F.xxhash64(KEY), F.lit(len(folders))).cast("int")
+    new = cut_lineage(batch_state(typed_transactions(batch)), "batch-state")
+    touched = [row[0] for row in new.select(bucket).distinct().collect()]
+    if touched:
+        merged = merge_states(_read_buckets(spark, store, folders, touched), new)
+        # A folder of its own for each attempt: one cut short is never read.
+        folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(os.path.join(store, folder))
+        folders = [folder if b in touched else old for b, old in enumerate(folders)]
+    _record(spark, store, batch_id, folders)
 
 
 def read_features(spark: SparkSession, store: str) -> DataFrame:
     """The stored table as customer features, recency against the current snapshot."""
-    done = _progress(spark, store)
-    if done["version"] is None:
-        return spark.createDataFrame([], f"{KEY} string, Transaction_Count bigint, Total_Amount double, "
-                                         "Average_Amount double, Std_Amount double, RecencyDays bigint")
-    state = spark.read.parquet(os.path.join(store, done["version"]))
+    folders = _progress(spark, store)[1]
+    state = _read_buckets(spark, store, folders, range(len(folders)))
     snap = state.agg(F.max("last").alias("_snapshot"))
     n = F.col("n")
     return (

@@ -71,6 +71,26 @@ def test_upsert_merges_batches_and_ignores_replays(spark, odd_dir):
     assert_same_rows(got, duck_rows(customers.CUSTOMER_FEATURES_SQL, odd_dir))
 
 
+def test_upsert_rewrites_only_buckets_of_the_batch(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "BUCKETS", 8)
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "features")
+
+    def batch(*rows):
+        given = spark.createDataFrame([(c, a, "2024-01-01T00:00:00Z") for c, a in rows], "CustomerId string, Amount double, TransactionStartTime string")
+        return given.select(*(F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["transactions"]))
+
+    upsert.merge_batch(store, batch(*((f"C{i}", 1.0) for i in range(60)), (None, 5.0)), 0)
+    before = upsert._progress(spark, store)[1]
+    upsert.merge_batch(store, batch(("C7", 3.0)), 1)
+    monkeypatch.setattr(upsert, "BUCKETS", 4)  # an existing store keeps its buckets
+    upsert.merge_batch(store, batch(), 2)
+    done, after = upsert._progress(spark, store)
+    assert done == 2 and None not in before
+    assert sum(a != b for a, b in zip(before, after, strict=True)) == 1
+    found = {r["CustomerId"]: (r["Transaction_Count"], r["Total_Amount"]) for r in upsert.read_features(spark, store).collect()}
+    assert found == {f"C{i}": (1, 1.0) for i in range(60)} | {"C7": (2, 4.0)}
+
+
 def test_ingest_stream_equals_batch_after_restart(spark, odd_dir):
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="ingest-")
