@@ -12,6 +12,7 @@ from kopascore.functions.ordering import attach_by_key
 from kopascore.operators import features as feat
 from kopascore.operators import labels as lab
 from kopascore.operators import prep
+from kopascore.operators.segments import K
 from kopascore.plans.customers import (
     CUSTOMER_FEATURES_SQL,
     CUSTOMER_LABELS_SQL,
@@ -242,28 +243,36 @@ def target_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enrich(tx: DataFrame) -> DataFrame:
-    """Typed transactions with time parts and customer statistics."""
-    return feat.attach_customer_stats(feat.time_features(tx))
+def with_customers(tx: DataFrame, labels: DataFrame) -> DataFrame:
+    """Typed transactions with time parts, and the statistics and label of their customer.
+
+    Both are joined per customer first, so that transactions are joined once.
+    """
+    customers = cut_lineage(feat.customer_stats(tx).join(labels.select("CustomerId", "is_high_risk"), "CustomerId", "left"), "customers")
+    return attach_by_key(feat.time_features(tx), customers, ["CustomerId"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictors ranked by how much the recorded high-risk rate varies across their bins."""
-    enriched = lab.attach_labels(enrich(_typed(spark, data_dir)), read_table(spark, data_dir, RISK_LABELS))
+    labelled = with_customers(_typed(spark, data_dir), lab.customer_labels(read_table(spark, data_dir, RISK_LABELS)))
     # Only candidate predictors and the label are kept for the ranking's passes.
-    candidates = prep.select_predictors(enriched, prep.NOT_PREDICTORS)
+    candidates = prep.select_predictors(labelled, prep.NOT_PREDICTORS)
     return prep.feature_importance(cut_lineage(candidates, "ranking-input"))
 
 
 def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched transactions with the cluster-derived label of their customer, written once."""
+    """Enriched transactions with the cluster-derived label of their customer, written once.
+
+    With fewer customers than clusters there is nothing to compare, so all labels are null.
+    """
     tx = _typed(spark, data_dir)
-    labels = label_lowest_value_cluster(segment(feat.rfm(tx))).select("CustomerId", "is_high_risk")
+    rfm = cut_lineage(feat.rfm(tx), "rfm")
+    if len(rfm.where(F.col("Recency").isNotNull()).take(K)) == K:
+        labels = label_lowest_value_cluster(segment(rfm))
+    else:
+        labels = rfm.withColumn("is_high_risk", F.lit(None).cast("int"))
     times = ["TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear"]
-    # Statistics and label join as one customer table.
-    customers = cut_lineage(feat.customer_stats(tx).join(labels, "CustomerId", "left"), "customers")
-    labelled = attach_by_key(feat.time_features(tx), customers, ["CustomerId"])
-    return cut_lineage(labelled.select(*TYPED_COLUMNS, *times, *feat.STATS, "is_high_risk"), "labelled")
+    return cut_lineage(with_customers(tx, labels).select(*TYPED_COLUMNS, *times, *feat.STATS, "is_high_risk"), "labelled")
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -109,3 +109,15 @@ def test_train_risk_model_records_the_run(spark, small_dir):
     assert newest.reg_c == row.best_c
     assert terms.where(F.col("version_id") == newest.version_id).count() == 5
     assert spark.read.parquet(os.path.join(out, "cv_results")).count() == 9
+
+
+def test_prepare_dataset_with_two_customers_has_null_labels(spark, small_dir):
+    tx = spark.read.schema(SCHEMAS["transactions"]).parquet(f"{small_dir}/transactions.parquet")
+    names = [r[0] for r in tx.where("CustomerId is not null").select("CustomerId").distinct().limit(2).collect()]
+    data, out = tempfile.mkdtemp(prefix="two-customers-"), tempfile.mkdtemp(prefix="prepared-")
+    given = tx.where(F.col("CustomerId").isin(names))
+    given.write.parquet(os.path.join(data, "transactions.parquet"))
+    rows = preparation.prepare_dataset(spark, data, out).collect()
+    assert len(rows) == given.count() and {r.is_high_risk for r in rows} == {None}
+    assert all(r.Transaction_Count is not None for r in rows)
+    assert spark.read.parquet(f"{out}/label_distribution").count() == 0
