@@ -259,6 +259,18 @@ def test_documents_are_judged_after_cleaning(docs, nothing):
     assert line_rules.clean_documents(docs).columns == docs.columns and line_rules.judge(nothing).count() == 0
 
 
+def test_boilerplate_is_learned_from_lines_with_ever_new_neighbours(spark):
+    prose, more = (" ".join(f"{word}{i}," for i in range(40)) for word in ("Wort", "Satz"))
+    notice, copied = " Alle Rechte vorbehalten ", "Diese Zeile steht nur in Kopien."
+    texts = [f"{prose} {i}\n{notice}\n{i} {more}" for i in range(25)] + [f"Anfang\n{copied}\nEnde"] * 40 + ["", None, "\n" * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    recurring = line_rules.recurring_lines(docs)
+    assert len(recurring) == 1 and line_rules.recurring_lines(docs, 26) == frozenset()
+    assert line_rules.bad_line(notice, recurring) and not line_rules.bad_line(copied, recurring) and not line_rules.bad_line(notice)
+    clashing = docs.where("doc_id = 3").withColumns({"doc": F.lit(1), "found": F.lit(2)})
+    assert line_rules.clean_documents(clashing).collect()[0].asDict() == {"doc_id": 3, "text": texts[3], "doc": 1, "found": 2}
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies, ok?</div>
     <article><h1>A &amp; B</h1><p>First,   with <b>bold</b>; and more.<p>Short.<div class="ad">Buy!</div></article>
