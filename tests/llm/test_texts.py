@@ -271,6 +271,17 @@ def test_boilerplate_is_learned_from_lines_with_ever_new_neighbours(spark):
     assert line_rules.clean_documents(clashing).collect()[0].asDict() == {"doc_id": 3, "text": texts[3], "doc": 1, "found": 2}
 
 
+def test_learned_lines_beyond_those_sent_to_every_task_count_too(spark, monkeypatch):
+    """Two notices, of which neither is frequent enough to be sent to every task; made up."""
+    monkeypatch.setattr(line_rules, "MAX_LEARNED", 1)
+    one, two, three = (" ".join(f"{word}{i}," for i in range(60)) for word in ("Wort", "Satz", "Teil"))
+    texts = [f"{one} {i}\n Nur zur Ansicht \n{i} {two}\nBitte nicht falten\n{three} {i}" for i in range(25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert line_rules.recurring_lines(docs) == frozenset()
+    assert by_id(line_rules.clean_documents(docs)) == {i: (f"{one} {i}\n{i} {two}\n{three} {i}",) for i in range(25)}
+    assert all(r.lost > 0 for r in line_rules.judge(docs).collect())
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies, ok?</div>
     <article><h1>A &amp; B</h1><p>First,   with <b>bold</b>; and more.<p>Short.<div class="ad">Buy!</div></article>
