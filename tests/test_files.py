@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kopascore.plans.ingest import load_csv_transactions
+from kopascore.sources import files
 from kopascore.sources.files import read_csv_table, write_csv_table
 from kopascore.sources.tables import SCHEMAS, typed_transactions
 from tests.conftest import assert_same_rows
@@ -85,3 +87,12 @@ def test_csv_without_a_column_or_rows(spark, tmp_path):
     write_rows(tmp_path / "b.csv", [c for c in ROW if c != "Amount"], [{}])
     with pytest.raises(ValueError, match="Amount"):
         load_csv_transactions(spark, str(tmp_path / "*.csv"), str(tmp_path / "out"))
+
+
+def test_large_tables_are_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 100)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "table")
+    write_csv_table(spark.range(250).selectExpr("id", "'two\nlines' AS text").coalesce(1), out)
+    back = read_csv_table(spark, out, StructType([StructField("id", LongType()), StructField("text", StringType())]), line_breaks=True)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 3
+    assert sorted(map(tuple, back.collect())) == [(i, "two\nlines") for i in range(250)]
