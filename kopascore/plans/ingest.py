@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from kopascore.session import cut_lineage, fresh_dir
@@ -77,26 +77,30 @@ def ingest_transactions(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per TransactionId: its latest version, ``n_exports`` and ``n_amounts``.
+def marked_versions(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``is_latest``, ``is_replaced``, ``n_exports`` and ``n_amounts``.
 
-    The latest version comes from the highest batch number; a BatchId without
-    a number ranks lowest, and ties go to the greatest row by column order.
+    Of the rows of a TransactionId one is the latest: that of the highest batch
+    number; a BatchId without a number ranks lowest, and ties go to the
+    greatest row by column order.  Rows that differ from it are replaced.
     ``n_exports`` counts the id's rows and ``n_amounts`` its distinct amounts,
-    more than one where the amount was corrected.
+    more than one where the amount was corrected.  One shuffle serves them all.
     """
     digits = F.coalesce(F.regexp_extract("BatchId", r"\ABatchId_0*([0-9]+)\z", 1), F.lit(""))
     # Of two numbers without leading zeros the longer one is greater, whatever their size.
-    version = F.struct(F.length(digits).alias("_length"), digits.alias("_digits"), *INGESTED_COLUMNS)
-    return (
-        rows.groupBy(F.col("TransactionId").alias("_id"))
-        .agg(
-            F.max(version).alias("_latest"),
-            F.count(F.lit(1)).alias("n_exports"),
-            F.count_distinct("Amount").alias("n_amounts"),
-        )
-        .select("_latest.*", "n_exports", "n_amounts")
-        .drop("_length", "_digits")
+    order = [F.length(digits).desc(), digits.desc(), *(F.col(c).desc_nulls_last() for c in INGESTED_COLUMNS)]
+    exports = Window.partitionBy("TransactionId")
+    latest = exports.orderBy(*order)
+    whole = latest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row = F.struct(*INGESTED_COLUMNS)
+    # Moved before the window, whose helper columns would otherwise double what is moved.
+    return rows.repartition("TransactionId").select(
+        *INGESTED_COLUMNS,
+        (F.row_number().over(latest) == 1).alias("is_latest"),
+        (~row.eqNullSafe(F.first(row).over(whole))).alias("is_replaced"),
+        F.count(F.lit(1)).over(whole).alias("n_exports"),
+        # Adding zero makes both zeros one amount.
+        F.size(F.collect_set(F.col("Amount") + F.lit(0.0)).over(whole)).cast("long").alias("n_amounts"),
     )
 
 
@@ -107,14 +111,11 @@ def reconcile_transactions(spark: SparkSession, data_dir: str, output: str | Non
     from the kept one to ``<output>/replaced``; returns the written ledger.
     """
     out = output or fresh_dir(spark, "reconcile-transactions")
-    rows = ingest_transactions(spark, data_dir)
+    marked = cut_lineage(marked_versions(ingest_transactions(spark, data_dir)), "versions")
     ledger_path = os.path.join(out, "ledger")
-    latest_versions(rows).write.mode("overwrite").parquet(ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    kept = ledger.where("n_exports > 1").select("TransactionId", F.struct(*INGESTED_COLUMNS).alias("_kept"))
-    replaced = rows.join(kept, "TransactionId").where(~F.struct(*INGESTED_COLUMNS).eqNullSafe(F.col("_kept")))
-    replaced.select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "replaced"))
-    return ledger
+    marked.where("is_latest").drop("is_latest", "is_replaced").write.mode("overwrite").parquet(ledger_path)
+    marked.where("is_replaced").select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "replaced"))
+    return spark.read.parquet(ledger_path)
 
 
 def load_csv_transactions(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Window, functions as F
 
-from kopascore.plans import customers, profiling, scoring
+from kopascore.plans import customers, ingest, profiling, scoring
 
 JOBS = [customers.customer_features, customers.attach_customer_stats, customers.category_risk_rates,
         profiling.correlation_matrix, scoring.validate_requests, scoring.score_contributions]
@@ -27,6 +27,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<CustomerId:string,Amount:double,TransactionStartTime:string>" in plan
 
 
+def test_the_ledger_moves_rows_once(spark, small_dir):
+    rows = ingest.ingest_transactions(spark, small_dir)
+    plan = _plan(ingest.marked_versions(rows))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("Window")
+    # Nothing but the rows themselves is moved.
+    assert "Project" not in plan[plan.index("Exchange") :]
+
+
 RANKED = [customers.riskiest_tenth, customers.fractional_rank]
 
 
