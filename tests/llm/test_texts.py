@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -135,6 +136,12 @@ def test_strings_with_equal_bytes_on_different_sides_are_no_repeats(spark):
     assert repeats.repeated_spans(df).count() == 0
 
 
+def test_texts_are_taken_apart_a_few_at_a_time():
+    batches = [pa.record_batch({"key": range(n)}) for n in (1200, 0, 3)]
+    found = list(repeats.slices(iter(batches), 500))
+    assert [b.num_rows for b in found] == [500, 500, 200, 3] and found[1]["key"][0].as_py() == 500
+
+
 def test_shared_passages_put_documents_in_one_class(docs, nothing):
     found = by_id(passages.shared_passages(docs).select("doc_id", "class_id", "n_passages"))
     assert {found[i][0] for i in range(20, 26)} == {20} and {found[i][0] for i in (3, 30, 31, 34)} == {3}
