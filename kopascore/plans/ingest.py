@@ -104,6 +104,11 @@ def marked_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per TransactionId: its latest version, ``n_exports`` and ``n_amounts``."""
+    return marked_versions(rows).where("is_latest").drop("is_latest", "is_replaced")
+
+
 def reconcile_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A ledger of both feeds that holds every transaction once, in its latest version.
 
